@@ -28,8 +28,8 @@ def parse_response(body: Column) -> Column:
     parsed = F.from_json(body, RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
     addrs = F.when(valid, parsed["addresses"])
     first = F.try_element_at(addrs, F.lit(1))
-    lat = F.try_cast(F.trim(first["y"]), "double")
-    lon = F.try_cast(F.trim(first["x"]), "double")
+    lat = F.trim(first["y"]).try_cast("double")
+    lon = F.trim(first["x"]).try_cast("double")
     return F.struct(
         valid.alias("valid_json"),
         F.when(addrs.isNotNull(), F.size(addrs)).alias("candidates"),
