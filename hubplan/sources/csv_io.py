@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BOM = "﻿"
+BOM = "\ufeff"
 _JAVA_CHARSETS = {"cp949": "x-windows-949", "euc-kr": "x-windows-949", "utf-8": "UTF-8",
                   "utf-8-sig": "UTF-8"}
 
@@ -25,14 +25,37 @@ def _allow_legacy_charsets(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
 
+def legacy_text(df: DataFrame) -> DataFrame:
+    """Text columns made representable in CP949.
+
+    The code page has no no-break space, so it becomes a plain space; any other
+    character the code page cannot hold makes the export fail instead of being
+    silently replaced by '?'.
+    """
+    _allow_legacy_charsets(df.sparkSession)
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    out = df.select(*[F.replace(F.col(c), F.lit("\u00a0"), F.lit(" ")).alias(c) if c in strings else F.col(c)
+                      for c in df.columns])
+    if strings:
+        cs = java_charset("cp949")
+        changed = [F.coalesce(F.decode(F.encode(F.col(c), cs), cs) != F.col(c), F.lit(False)) for c in strings]
+        lossy = F.count_if(F.greatest(*changed) if len(changed) > 1 else changed[0])
+        bad = out.agg(lossy.alias("bad")).first()["bad"]
+        if bad:
+            raise ValueError(f"{bad} rows hold characters that CP949 cannot encode")
+    return out
+
+
 def write_csv(df: DataFrame, path: str, encoding: str = "utf-8-sig", mode: str = "overwrite") -> None:
-    """Write with a header. ``utf-8-sig`` prefixes the byte-order mark to the header line."""
+    """Write with a header. ``utf-8-sig`` prefixes the byte-order mark to the header line;
+    ``cp949`` goes through :func:`legacy_text`."""
     _allow_legacy_charsets(df.sparkSession)
-    out = df
+    out = legacy_text(df) if java_charset(encoding) == java_charset("cp949") else df
     if encoding.lower() == "utf-8-sig" and df.columns:
         first = df.columns[0]
-        out = df.withColumnRenamed(first, BOM + first)
+        out = out.withColumnRenamed(first, BOM + first)
     (out.write.mode(mode).option("header", True).option("encoding", java_charset(encoding))
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
 
 
@@ -55,26 +78,48 @@ def append_csv_batches(df: DataFrame, path: str, batch_col: str, order_col: str,
         write_csv(df.limit(0), path, encoding, mode="overwrite")
 
 
-def file_encodings(spark: SparkSession, path: str, prefer: tuple[str, ...] = ("cp949", "utf-8")) -> DataFrame:
-    """Per file under ``path``: ``utf-8-sig`` when it starts with a byte-order mark,
-    otherwise the first of ``prefer`` that decodes it.
+def _starts_with_bom(spark: SparkSession, file: str) -> bool:
+    """Whether a file begins with the UTF-8 byte-order mark (reads its first three bytes).
 
-    A legacy-encoded Hangul file is never valid UTF-8, and a UTF-8 Hangul file is
-    not valid CP949, so validity of the bytes decides between the two; the check is
-    one distributed pass over the text lines.
+    Hadoop's line reader drops a leading mark, so it is checked on the file itself.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(path)
+    try:
+        head = [stream.read() for _ in range(3)]
+    finally:
+        stream.close()
+    return head == [0xEF, 0xBB, 0xBF]
+
+
+def file_encodings(spark: SparkSession, path: str, prefer: tuple[str, ...] = ("cp949", "utf-8")) -> list[tuple[str, str]]:
+    """(file, encoding) per file under ``path``.
+
+    ``utf-8-sig`` when the file starts with a byte-order mark. Otherwise validity of
+    the bytes decides: a legacy-encoded Hangul file is never valid UTF-8, and a UTF-8
+    Hangul file is not valid CP949; a pure ASCII file reads the same either way and
+    takes the first preference. The validity check is one distributed pass over the
+    lines; only one row per file comes back.
     """
     lines = spark.read.text(path).select(F.input_file_name().alias("file"), "value")
     stats = lines.groupBy("file").agg(
         F.bool_and(F.is_valid_utf8("value")).alias("utf8_ok"),
-        F.bool_or(F.startswith(F.col("value"), F.lit(BOM))).alias("has_bom"),
         F.bool_and(~F.col("value").rlike("[^\\x00-\\x7F]")).alias("ascii"),
-    )
-    order = [p.lower() for p in prefer]
-    enc = (F.when(F.col("has_bom") & F.col("utf8_ok"), F.lit("utf-8-sig"))
-           .when(F.col("ascii"), F.lit(order[0]))
-           .when(F.col("utf8_ok"), F.lit("utf-8"))
-           .otherwise(F.lit("cp949")))
-    return stats.select("file", enc.alias("encoding"))
+    ).collect()
+    out = []
+    for r in stats:
+        if r["utf8_ok"] and _starts_with_bom(spark, r["file"]):
+            enc = "utf-8-sig"
+        elif r["ascii"]:
+            enc = prefer[0].lower()
+        elif r["utf8_ok"]:
+            enc = "utf-8"
+        else:
+            enc = "cp949"
+        out.append((r["file"], enc))
+    return out
 
 
 def read_csv_any(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -85,13 +130,13 @@ def read_csv_any(spark: SparkSession, path: str, schema: T.StructType | None = N
     byte-order mark never reaches a column name.
     """
     _allow_legacy_charsets(spark)
-    encs = file_encodings(spark, path, prefer).collect()
     by_enc: dict[str, list[str]] = {}
-    for r in encs:
-        by_enc.setdefault(r["encoding"], []).append(r["file"])
+    for file, enc in file_encodings(spark, path, prefer):
+        by_enc.setdefault(enc, []).append(file)
     frames = []
     for enc, files in sorted(by_enc.items()):
-        reader = spark.read.option("header", True).option("encoding", java_charset(enc))
+        reader = (spark.read.option("header", True).option("encoding", java_charset(enc))
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.csv(files)
@@ -114,7 +159,8 @@ def read_csv(spark: SparkSession, paths, schema: T.StructType | None = None, hea
     last_err = None
     for p in paths:
         try:
-            reader = spark.read.option("header", header).option("encoding", java_charset(encoding))
+            reader = (spark.read.option("header", header).option("encoding", java_charset(encoding))
+                      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
             if schema is not None:
                 reader = reader.schema(schema)
             df = reader.csv(p)

@@ -25,6 +25,8 @@ def _norm(v, places=6):
         if math.isnan(v):
             return None
         return round(v, places) + 0.0
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
