@@ -61,13 +61,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     labels = nodes.select("id").distinct().withColumn("comp", F.col("id")).checkpoint()
     for _ in range(max_rounds):
         # one hop: every node takes the smallest label among itself and its neighbours
-        hop = und.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "comp")
-        nxt = labels.unionByName(hop).groupBy("id").agg(F.min("comp").alias("comp"))
+        hop = und.join(labels.select(F.col("id").alias("src"), "comp"), "src").select(
+            F.col("dst").alias("id"), "comp")
+        nxt = labels.select("id", "comp").unionByName(hop).groupBy("id").agg(F.min("comp").alias("comp"))
+        nxt = nxt.checkpoint()
         # pointer jumping: a node also takes its label's label
-        jump = nxt.alias("a").join(nxt.alias("b"), F.col("a.comp") == F.col("b.id")).select(
-            F.col("a.id").alias("id"), F.least(F.col("a.comp"), F.col("b.comp")).alias("comp"))
-        nxt = jump.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("comp", "old"), "id").filter(F.col("comp") != F.col("old")).count()
+        other = nxt.select(F.col("id").alias("via"), F.col("comp").alias("via_comp"))
+        nxt = nxt.join(other, nxt["comp"] == other["via"]).select(
+            "id", F.least(F.col("comp"), F.col("via_comp")).alias("comp")).checkpoint()
+        old = labels.select(F.col("id").alias("old_id"), F.col("comp").alias("old"))
+        changed = nxt.join(old, nxt["id"] == old["old_id"]).filter(F.col("comp") != F.col("old")).count()
         labels = nxt
         if changed == 0:
             return labels

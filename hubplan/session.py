@@ -41,6 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def reliable(df):
+    """Materialise a DataFrame to the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the data survives the loss of the executor that made it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's output."""
     root = checkpoint_root(spark).rstrip("/")
@@ -60,4 +69,4 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["local_session", "checkpoint_root", "scratch_path", "strip_scheme", "is_local_path", "os"]
+__all__ = ["local_session", "checkpoint_root", "reliable", "scratch_path", "strip_scheme", "is_local_path", "os"]
