@@ -115,10 +115,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """The same table as a streaming source (file stream, declared schema)."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(table_path(base_dir, name))
-    )
+def stream_source(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A file stream of one table: a landing folder of parquet files, or a single stored file.
+
+    A single file is read through its folder with a file-name filter, since file
+    streams watch folders.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if path.endswith(".parquet"):
+        folder, _, fname = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", fname).parquet(folder)
+    return reader.parquet(path)
