@@ -22,6 +22,13 @@ def streaming_hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     return SD.current_totals(spark, root)
 
 
+def streaming_late_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows the hourly stream diverted as late (arrived over 24 h after their hour ended)."""
+    root = scratch_path(spark, "streaming-hourly-demand")
+    SD.hourly_demand_stream(spark, table_path(base_dir, "order_counts"), root)
+    return SD.current_late(spark, root)
+
+
 def streaming_weather_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "streaming-weather")
     SD.weather_stream(spark, table_path(base_dir, "weather_obs"), root)
@@ -54,6 +61,12 @@ SELECT order_date, hour, province, district, CAST(COALESCE(SUM(orders), 0) AS BI
 FROM ok GROUP BY order_date, hour, province, district
 """
 
+STREAMING_LATE_ORDERS_SQL = """
+SELECT * FROM order_counts
+WHERE hour BETWEEN 0 AND 23
+  AND loaded_at > CAST(order_date AS TIMESTAMP) + (hour + 1) * INTERVAL 1 HOUR + INTERVAL 24 HOUR
+"""
+
 STREAMING_WEATHER_UPSERT_SQL = """
 SELECT station_id, station_name, district, observed_at, temp_c, rain_mm, snow_cm, received_at FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id, observed_at

@@ -76,3 +76,8 @@ def test_directory_retracts_when_earlier_category_arrives_later(spark, sf001):
     got = SDIR.run(spark, landing, details, root)
     want = store_directory_build(spark, sf001)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_late_rows_match_duckdb(spark, sf0001):
+    # the stream keeps late rows as they arrived, repeats included
+    rows_equal(P.streaming_late_orders(spark, sf0001), duck(sf0001), P.STREAMING_LATE_ORDERS_SQL)
