@@ -21,6 +21,18 @@ def require_columns(df: DataFrame, required: list[str]) -> DataFrame:
     return df
 
 
+def conform(df: DataFrame, required: list[str], rename: dict[str, str] | None = None,
+            constants: dict[str, object] | None = None, order: list[str] | None = None) -> DataFrame:
+    """Check required columns, rename, add constant columns and keep ``order`` (all columns when None)."""
+    require_columns(df, required)
+    out = df
+    for old, new in (rename or {}).items():
+        out = out.withColumnRenamed(old, new)
+    for name, value in (constants or {}).items():
+        out = out.withColumn(name, F.lit(value))
+    return out.select(*(order or out.columns))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     p = parse_response(F.col("response"))
     return responses.select("query", "fetched_at", "http_status", p.alias("p")).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hubplan.functions.text import clean_address_sp, clean_address_ws
 from hubplan.operators import geocoding as G
 from hubplan.operators import listings as L
-from hubplan.sources.csv_io import append_csv_batches
+from hubplan.sources.csv_io import BOM
 from hubplan.sources.tables import read_table
 
 
@@ -25,19 +25,19 @@ def store_directory_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.directory(read_table(spark, base_dir, "listing_pages"), read_table(spark, base_dir, "store_details"))
 
 
-def write_store_directory(directory: DataFrame, root: str) -> list[str]:
-    """One output folder per search area, one appended batch per category in category order.
+def write_store_directory(directory: DataFrame, root: str) -> None:
+    """One CSV file per search area (folder ``search_area=<name>``), header once, UTF-8 with BOM.
 
-    The list of areas is small (one name per area) and is the only thing collected.
+    Rows of an area follow category order, as if each category's batch were appended
+    in turn. Areas are hash-partitioned so each area's rows are written by one task,
+    all areas in parallel.
     """
-    areas = [r.search_area for r in directory.select("search_area").distinct().orderBy("search_area").collect()]
-    paths = []
-    for i, area in enumerate(areas):
-        path = f"{root.rstrip('/')}/area={i:05d}"
-        part = directory.filter(F.col("search_area") == F.lit(area))
-        append_csv_batches(part, path, batch_col="category", order_col="category_order")
-        paths.append(path)
-    return paths
+    ordered = directory.repartition("search_area").sortWithinPartitions(
+        "search_area", "category_order", "category", "listing_id")
+    cols = ["search_area", "category_order", "category", "name", "listing_id", "address"]
+    out = ordered.select(*cols).withColumnRenamed("category_order", BOM + "category_order")
+    (out.write.mode("overwrite").partitionBy("search_area").option("header", True).option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(root))
 
 
 def store_directory_strict(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,3 +129,35 @@ def test_map_layer_keeps_korean(spark, sf001):
     rec = json.loads(r.record)
     assert list(rec) == ["complex_name", "lat", "lon", "households", "size"]
     assert "\\u" not in r.record and rec["size"] == r.size
+
+
+def test_cache_extension_is_restartable(spark, sf001):
+    import os
+    import tempfile
+    from hubplan.operators.housing import extend_cache
+    from hubplan.sources.tables import read_table
+    cache_path = os.path.join(tempfile.mkdtemp(prefix="cache-", dir="/tmp"), "coord_cache")
+    read_table(spark, sf001, "coord_cache").write.parquet(cache_path)
+    reg = read_table(spark, sf001, "housing_complexes")
+    resp = read_table(spark, sf001, "geocode_responses")
+    before = spark.read.parquet(cache_path).count()
+    added = extend_cache(spark, reg, cache_path, resp)
+    cache = spark.read.parquet(cache_path)
+    assert cache.count() == before + added and added > 0
+    assert cache.select("clean_address").distinct().count() == cache.count()
+    assert extend_cache(spark, reg, cache_path, resp) == 0          # a rerun resolves nothing new
+    from hubplan.operators.housing import geocode_register
+    with_cache = geocode_register(reg, spark.read.parquet(cache_path), resp)
+    assert with_cache.count() == P.housing_geocode_cached(spark, sf001).count()
+
+
+def test_one_hot_and_conform(spark):
+    from hubplan.operators.features import one_hot
+    from hubplan.operators.geocoding import conform
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "c string, x int")
+    r = one_hot(df, "c", ["a", "b"]).orderBy("x").collect()
+    assert [(t.c_a, t.c_b) for t in r] == [(1, 0), (0, 1), (0, 0)]
+    out = conform(df, ["c"], rename={"x": "y"}, constants={"k": "v"}, order=["k", "y"])
+    assert out.columns == ["k", "y"]
+    with pytest.raises(ValueError):
+        conform(df, ["missing"])

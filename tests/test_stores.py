@@ -66,3 +66,22 @@ def test_missing_columns_are_reported(spark):
     df = spark.createDataFrame([("x",)], "name string")
     with pytest.raises(ValueError, match="columns present"):
         P.geocode_stores(df, df)
+
+
+def test_directory_export_one_file_per_area(spark, sf001):
+    import glob
+    import os
+    import tempfile
+    root = os.path.join(tempfile.mkdtemp(prefix="directory-", dir="/tmp"), "out")
+    d = P.store_directory_build(spark, sf001)
+    P.write_store_directory(d, root)
+    areas = {r.search_area for r in d.select("search_area").distinct().collect()}
+    folders = glob.glob(os.path.join(root, "search_area=*"))
+    assert len(folders) == len(areas)
+    for f in folders:
+        files = glob.glob(os.path.join(f, "*.csv"))
+        assert len(files) == 1
+        lines = open(files[0], encoding="utf-8").read().splitlines()
+        assert lines[0].startswith("\ufeffcategory_order,") and sum(ln.startswith("\ufeff") for ln in lines) == 1
+        orders = [int(ln.split(",")[0]) for ln in lines[1:]]
+        assert orders == sorted(orders)
