@@ -82,11 +82,11 @@ def iqr_surges(ds: DataFrame, col: str = "orders", k: float = 1.5, by: str = "di
         F.count(F.lit(1)).alias("group_rows"))
     stats = stats.select(by, (F.col("q")[1] + k * (F.col("q")[1] - F.col("q")[0])).alias("fence"), "group_rows")
     flagged = ds.join(stats, by).filter(F.col(col) > F.col("fence"))
-    w = Window.partitionBy(by)
-    return flagged.select(
-        by, "order_date", "hour", col, "fence",
-        F.count(F.lit(1)).over(w).alias("surge_rows"),
-        (F.count(F.lit(1)).over(w) / F.col("group_rows")).alias("surge_share"))
+    # surge counts per group as an aggregate joined back: no group is gathered into one task
+    counts = flagged.groupBy(by).agg(F.count(F.lit(1)).alias("surge_rows"))
+    return flagged.join(counts, by).select(
+        by, "order_date", "hour", col, "fence", "surge_rows",
+        (F.col("surge_rows") / F.col("group_rows")).alias("surge_share"))
 
 
 def r2_expr(y, p):

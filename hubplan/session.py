@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,17 +55,4 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def strip_scheme(path: str) -> str:
-    """Local filesystem form of a ``file:`` URI (other schemes unchanged)."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["local_session", "checkpoint_root", "reliable", "scratch_path", "strip_scheme", "is_local_path", "os"]
+__all__ = ["local_session", "checkpoint_root", "reliable", "scratch_path"]
