@@ -41,17 +41,6 @@ def ws_token(col: Column, index: int, default: str = OTHER_AREA) -> Column:
     )
 
 
-def html_unescape(col: Column) -> Column:
-    """Decode the common named and numeric HTML entities of stored pages."""
-    out = col
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-                    ("&nbsp;", " ")):
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    # Numeric references (&#9733; &#x2605;) are decoded by the caller's helper when needed;
-    # &amp; goes last so an escaped entity text (&amp;lt;) decodes to "&lt;" only once.
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
-
-
 def html_unescape_all(col: Column) -> Column:
     """Decode every HTML4 entity (named and numeric) JVM-side with commons-text."""
     return F.when(col.isNotNull(), F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"),

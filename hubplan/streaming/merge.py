@@ -1,11 +1,10 @@
 """Daily merge of order-feed arrivals into the stored hourly demand table.
 
 Batches are calendar days of loaded_at, merged in order. Each batch reads only the
-state committed by earlier batches (seen rows and totals with a smaller batch
-number), adds its new distinct rows to the totals of their hours, and writes its
-changed hours and its new rows under its own batch number. Re-running a batch thus
-recomputes the same output and overwrites the same partitions; a committed batch
-is skipped outright.
+totals committed by earlier batches, adds its distinct rows to the totals of their
+hours, and writes the changed hours under its own batch number. Re-running a batch
+thus recomputes the same output and overwrites the same partitions; a committed
+batch is skipped outright.
 """
 
 from __future__ import annotations
@@ -14,48 +13,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubplan.operators import demand as D
-from hubplan.streaming.upsert_log import exists, read_current, write_epoch
+from hubplan.streaming.upsert_log import exists, read_current, touch, write_partitions
 
 TOTALS_SCHEMA = ("order_date date, hour int, province string, district string, orders bigint, rows bigint, "
                  "null_orders bigint, last_loaded_at timestamp_ntz")
 
 
-def row_id(cols=D.FEED_COLUMNS):
-    """Exact-row fingerprint; JSON keeps nulls apart from values, so equal ids mean equal rows."""
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
-
-
 def batch_number(day) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
 def merge_batch(spark: SparkSession, arrivals: DataFrame, root: str, batch: int) -> bool:
-    """Merge one batch of arrivals; returns False when the batch was already committed."""
-    marker = f"{root}/commits/epoch={batch}"
+    """Merge one batch of arrivals; returns False when the batch was already committed.
+
+    Exact repeats agree on loaded_at, so they always fall in the same arrival day:
+    removing repeats inside the batch counts each row once over the whole feed. The
+    totals log is partitioned by order_date and batch, so a batch reads only the
+    folders of the order dates it touches (arrivals are at most days late), never
+    the whole history; it reads only batches before it, so a re-run recomputes and
+    overwrites exactly its own partitions.
+    """
+    marker = f"{root}/commits/{batch}"
     if exists(spark, marker):
         return False
-    rows = arrivals.filter(D.valid_hour()).select(*D.FEED_COLUMNS).dropDuplicates().withColumn("row_id", row_id())
-    if exists(spark, f"{root}/seen"):
-        seen = spark.read.parquet(f"{root}/seen").filter(F.col("epoch") < batch).select("order_date", "row_id")
-        rows = rows.join(seen, ["order_date", "row_id"], "left_anti")
-    delta = rows.groupBy(*D.HOUR_KEY).agg(
+    rows = arrivals.filter(D.valid_hour()).select(*D.FEED_COLUMNS).dropDuplicates()
+    delta = (rows.groupBy(*D.HOUR_KEY).agg(
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("d_orders"),
         F.count(F.lit(1)).alias("d_rows"),
         F.count_if(F.col("orders").isNull()).alias("d_null"),
-        F.max("loaded_at").alias("d_last"))
-    prior = read_current(spark, f"{root}/totals", D.HOUR_KEY, TOTALS_SCHEMA, before=batch)
-    merged = delta.join(prior, D.HOUR_KEY, "left").select(
-        *D.HOUR_KEY,
-        (F.coalesce("orders", F.lit(0)) + F.col("d_orders")).alias("orders"),
-        (F.coalesce("rows", F.lit(0)) + F.col("d_rows")).alias("rows"),
-        (F.coalesce("null_orders", F.lit(0)) + F.col("d_null")).alias("null_orders"),
-        F.greatest("last_loaded_at", "d_last").alias("last_loaded_at"))
-    write_epoch(rows.select("order_date", "row_id"), f"{root}/seen", batch)
-    write_epoch(merged, f"{root}/totals", batch)
-    spark.createDataFrame([(batch,)], "batch long").write.mode("overwrite").parquet(marker)
+        F.max("loaded_at").alias("d_last"))).persist()
+    dates = [r[0] for r in delta.select("order_date").distinct().collect()]
+    if dates:
+        prior_log = _read_dates(spark, f"{root}/totals", dates)
+        if prior_log is None:
+            prior = spark.createDataFrame([], TOTALS_SCHEMA)
+        else:
+            prior = latest_rows(prior_log.filter(F.col("epoch") < batch), D.HOUR_KEY)
+        merged = delta.join(prior, D.HOUR_KEY, "left").select(
+            *D.HOUR_KEY,
+            (F.coalesce("orders", F.lit(0)) + F.col("d_orders")).alias("orders"),
+            (F.coalesce("rows", F.lit(0)) + F.col("d_rows")).alias("rows"),
+            (F.coalesce("null_orders", F.lit(0)) + F.col("d_null")).alias("null_orders"),
+            F.greatest("last_loaded_at", "d_last").alias("last_loaded_at"))
+        write_partitions(merged, f"{root}/totals", batch, ["order_date"])
+    delta.unpersist()
+    touch(spark, marker)
     return True
 
 
+def _read_dates(spark: SparkSession, path: str, dates) -> DataFrame | None:
+    """The log rows of the given order dates only: just their folders are listed and read."""
+    folders = [f"{path}/order_date={d.isoformat()}" for d in dates]
+    folders = [f for f in folders if exists(spark, f)]
+    if not folders:
+        return None
+    return spark.read.option("basePath", path).parquet(*folders)
+
+
+def latest_rows(log: DataFrame, key: list[str]) -> DataFrame:
+    cols = [c for c in log.columns if c not in key and c != "epoch"]
+    newest = log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("r"))
+    return newest.select(*key, *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
 def merge_daily(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Merge every arrival day of the feed in order and return the current table.
 

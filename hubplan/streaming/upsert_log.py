@@ -17,6 +17,21 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
        .partitionBy("epoch").parquet(path))
 
 
+def write_partitions(df: DataFrame, path: str, epoch_id: int, by: list[str]) -> None:
+    """Like :func:`write_epoch`, partitioned by ``by`` and the epoch, so readers can prune by key."""
+    (df.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*by, "epoch").parquet(path))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (filesystem call, no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(p, True).close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -24,10 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_current(spark: SparkSession, path: str, key: list[str], schema=None, before: int | None = None) -> DataFrame:
+def read_current(spark: SparkSession, path: str, key: list[str], schema=None, before: int | None = None,
+                 where=None) -> DataFrame:
     """The newest row of every key (dropping keys whose newest row is a retraction).
 
-    With ``before``, only epochs below it count: the state a batch of that number starts from.
+    With ``before``, only epochs below it count: the state a batch of that number starts
+    from. ``where`` restricts the log first (a partition filter prunes whole folders).
     """
     if not exists(spark, path):
         if schema is None:
@@ -36,6 +53,8 @@ def read_current(spark: SparkSession, path: str, key: list[str], schema=None, be
     log = spark.read.parquet(path)
     if before is not None:
         log = log.filter(F.col("epoch") < before)
+    if where is not None:
+        log = log.filter(where)
     cols = [c for c in log.columns if c not in key and c != "epoch"]
     newest = log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("r"))
     out = newest.select(*key, *[F.col(f"r.{c}").alias(c) for c in cols])
