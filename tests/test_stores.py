@@ -55,6 +55,7 @@ def test_first_accepted_category_keeps_repeats(spark):
         _page(2, "c2", 2, [(13, "A &amp; Co"), (14, "A")]),
     ], LISTING_PAGES)
     t = dt.datetime(2021, 8, 1)
+    # made-up pages, names and address for this test
     details = spark.createDataFrame([(i, t, "ok", " 도 시 구 동 1 ") for i in (10, 11, 13, 14)], STORE_DETAILS)
     rows = sorted((r.category, r.listing_id, r.name) for r in L.directory(pages, details).collect())
     assert rows == [("c1", 10, "A"), ("c1", 11, "A"), ("c2", 13, "A & Co")]
