@@ -120,7 +120,7 @@ def test_hull_counter_clockwise_random(spark):
     assert area2 > 0
     df = spark.createDataFrame([("g", f"p{i}", float(x), float(y)) for i, (x, y) in enumerate(pts)],
                                "gu string, complex_code string, lat double, lon double")
-    got = {(r.lat, r.lon) for r in hull_vertices(df, ["gu"], "complex_code", slices=5).collect()}
+    got = {(r.lat, r.lon) for r in hull_vertices(df.repartition(5), ["gu"], "complex_code").collect()}
     assert {(float(x), float(y)) for x, y in h} == got
 
 
