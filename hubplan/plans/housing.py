@@ -9,7 +9,7 @@ from hubplan.operators import housing as H
 from hubplan.operators import profile as PR
 from hubplan.operators import spatial as S
 from hubplan.operators.hulls import hull_vertices
-from hubplan.plans.stores import _CLEAN_WS, _LATEST_PARSED, _WS, _trim
+from hubplan.plans.stores import CLEAN_WS_SQL, LATEST_RESPONSES_SQL, WS_CLASS_SQL, trim_sql
 from hubplan.session import scratch_path
 from hubplan.sources.csv_io import read_csv_any, write_csv
 from hubplan.sources.tables import HOUSING_COMPLEXES, read_table
@@ -122,7 +122,7 @@ def write_map_layer(layer: DataFrame, path: str) -> None:
     layer.select(F.col("record").alias("value")).write.mode("overwrite").text(path)
 
 
-_TOK = "regexp_split_to_array(" + _trim("address") + ", '" + _WS + "+')"
+_TOK = "regexp_split_to_array(" + trim_sql("address") + ", '" + WS_CLASS_SQL + "+')"
 
 ADDRESS_TOKENS_SQL = """
 SELECT complex_code, address,
@@ -180,7 +180,7 @@ res AS (SELECT k.clean_address, co.lat, co.lon FROM k JOIN coords co ON k.clean_
 xy AS (SELECT * FROM hit UNION ALL SELECT * FROM res)
 SELECT r.complex_code, r.address, r.complex_name, r.buildings, r.households, r.clean_address, xy.lat, xy.lon
 FROM r JOIN xy USING (clean_address)
-""".format(lp=_LATEST_PARSED).replace("@CLEAN@", _CLEAN_WS.replace("@T@", _trim("address")))
+""".format(lp=LATEST_RESPONSES_SQL).replace("@CLEAN@", CLEAN_WS_SQL.replace("@T@", trim_sql("address")))
 
 _POINTS = """
 pts AS (SELECT g.*, COALESCE(@TOK@[3], '기타지역') AS gu, COALESCE(@TOK@[4], '기타지역') AS dong

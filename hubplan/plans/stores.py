@@ -80,11 +80,11 @@ def geocode_work_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # DuckDB statements. RE2's \s is ASCII only, so the no-break and ideographic spaces are listed.
-_WS = "[\\s\\x{00A0}\\x{3000}\\x{FEFF}]"
-_TRIM = "regexp_replace(@X@, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+WS_CLASS_SQL = "[\\s\\x{00A0}\\x{3000}\\x{FEFF}]"
+_TRIM = "regexp_replace(@X@, '^" + WS_CLASS_SQL + "+|" + WS_CLASS_SQL + "+$', '', 'g')"
 
 
-def _trim(x: str) -> str:
+def trim_sql(x: str) -> str:
     return _TRIM.replace("@X@", x)
 
 
@@ -105,7 +105,7 @@ items AS (
 SELECT page_id, item_no, search_area, category, category_order, listing_id, name,
        listing_id IS NOT NULL AND name <> '' AS usable, page_no
 FROM items
-""".format(name=_trim(_DECODE.format(x="regexp_extract(chunk, '(?s)<div class=\"restaurant-name\">(.*?)</div>', 1)")))
+""".format(name=trim_sql(_DECODE.format(x="regexp_extract(chunk, '(?s)<div class=\"restaurant-name\">(.*?)</div>', 1)")))
 
 LISTING_ITEM_EXTRACT_SQL = ("SELECT page_id, item_no, search_area, category, category_order, listing_id, name, "
                             "usable FROM (" + _ITEMS_SQL + ")")
@@ -117,7 +117,7 @@ SELECT listing_id, CAST(COUNT(*) AS BIGINT) AS fetches,
        arg_min(a, (-epoch_us(fetched_at), -length(a), a)) FILTER (WHERE address_text IS NOT NULL) AS address,
        arg_max(status, (fetched_at, status)) AS last_status
 FROM d GROUP BY listing_id
-""".format(addr=_trim("address_text"))
+""".format(addr=trim_sql("address_text"))
 
 _ACCEPTED = """
 items AS (SELECT search_area, category, page_no, listing_id, MIN(category_order) AS category_order, MIN(name) AS name
@@ -158,7 +158,7 @@ SELECT query, fetched_at, http_status, valid_json,
 FROM q
 """
 
-_LATEST_PARSED = """
+LATEST_RESPONSES_SQL = """
 lr AS (SELECT query, arg_max(response, (fetched_at, response, http_status)) AS response,
               MAX(fetched_at) AS fetched_at, arg_max(http_status, (fetched_at, response, http_status)) AS http_status
        FROM geocode_responses GROUP BY query),
@@ -171,7 +171,7 @@ WITH dir AS ({dir}), {lp},
 k AS (SELECT *, array_to_string(list_slice(string_split(address, ' '), 1, 5), ' ') AS clean_address FROM dir)
 SELECT k.search_area, k.category, k.listing_id, k.name, k.clean_address, c.lat, c.lon
 FROM k JOIN coords c ON k.clean_address = c.query
-""".format(dir=STORE_DIRECTORY_BUILD_SQL, lp=_LATEST_PARSED)
+""".format(dir=STORE_DIRECTORY_BUILD_SQL, lp=LATEST_RESPONSES_SQL)
 
 _HAV = ("2 * 6371.0088 * asin(sqrt(least(power(sin(radians({b}.lat - {a}.lat) / 2), 2) + "
         "cos(radians({a}.lat)) * cos(radians({b}.lat)) * power(sin(radians({b}.lon - {a}.lon) / 2), 2), 1)))")
@@ -181,9 +181,9 @@ WITH {lp}
 SELECT k.clean_address, k.lat AS cache_lat, k.lon AS cache_lon, c.lat AS service_lat, c.lon AS service_lon,
        {hav} * 1000 AS drift_m, {hav} * 1000 > 50 AS stale
 FROM coord_cache k JOIN coords c ON k.clean_address = c.query
-""".format(lp=_LATEST_PARSED, hav=_HAV.format(a="k", b="c"))
+""".format(lp=LATEST_RESPONSES_SQL, hav=_HAV.format(a="k", b="c"))
 
-_CLEAN_WS = ("array_to_string(list_slice(regexp_split_to_array(@T@, '" + _WS + "+'), 1, 5), ' ')")
+CLEAN_WS_SQL = ("array_to_string(list_slice(regexp_split_to_array(@T@, '" + WS_CLASS_SQL + "+'), 1, 5), ' ')")
 
 GEOCODE_WORK_QUEUE_SQL = """
 WITH {lp},
@@ -198,5 +198,5 @@ SELECT c.clean_address, c.source,
 FROM c LEFT JOIN lp ON c.clean_address = lp.query
 WHERE c.clean_address NOT IN (SELECT clean_address FROM coord_cache)
   AND (lp.query IS NULL OR lp.lat IS NULL OR lp.lon IS NULL)
-""".format(lp=_LATEST_PARSED, details=STORE_DETAIL_LATEST_SQL, hclean=_CLEAN_WS.replace("@T@", _trim("address")))
+""".format(lp=LATEST_RESPONSES_SQL, details=STORE_DETAIL_LATEST_SQL, hclean=CLEAN_WS_SQL.replace("@T@", trim_sql("address")))
 
