@@ -33,9 +33,9 @@ def demand_dataset(spark: SparkSession, base_dir: str, district: str | None = No
                             read_table(spark, base_dir, "weather_obs"), district)
 
 
-def write_demand_dataset(df: DataFrame, path: str) -> None:
+def write_demand_dataset(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Save the demand table with a header, listed column order, UTF-8 with byte-order mark."""
-    write_csv(df.select(*DEMAND_COLUMNS), path, encoding="utf-8-sig")
+    write_csv(df.select(*DEMAND_COLUMNS), path, encoding="utf-8-sig", mode=mode)
 
 
 def demand_dataset_with_visibility(spark: SparkSession, base_dir: str) -> DataFrame:

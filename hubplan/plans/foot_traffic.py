@@ -27,9 +27,9 @@ def foot_traffic_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.project_template(ft, TR.trend_growth(TR.yearly_totals(ft)))
 
 
-def write_forecast(df: DataFrame, path: str) -> None:
+def write_forecast(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Save the projected rows with a header, UTF-8 with byte-order mark."""
-    write_csv(df, path, encoding="utf-8-sig")
+    write_csv(df, path, encoding="utf-8-sig", mode=mode)
 
 
 _TRIM = "regexp_replace(cty_nm, '^[\\s\\x{{00A0}}\\x{{3000}}]+|[\\s\\x{{00A0}}\\x{{3000}}]+$', '', 'g')"

@@ -26,9 +26,9 @@ def housing_district_extract(spark: SparkSession, base_dir: str, area_text: str
     return H.extract_area(read_table(spark, base_dir, "housing_complexes"), area_text)
 
 
-def write_extract_legacy(df: DataFrame, path: str) -> None:
+def write_extract_legacy(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Save an extract with a header in CP949, every Hangul syllable intact."""
-    write_csv(df, path, encoding="cp949")
+    write_csv(df, path, encoding="cp949", mode=mode)
 
 
 def encoded_csv_roundtrip(spark: SparkSession, base_dir: str, area_text: str = "") -> DataFrame:
@@ -117,9 +117,9 @@ def housing_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.map_layer(housing_geocode_cached(spark, base_dir))
 
 
-def write_map_layer(layer: DataFrame, path: str) -> None:
+def write_map_layer(layer: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Records as JSON lines (one object per line, Korean text unescaped)."""
-    layer.select(F.col("record").alias("value")).write.mode("overwrite").text(path)
+    layer.select(F.col("record").alias("value")).write.mode(mode).text(path)
 
 
 _TOK = "regexp_split_to_array(" + trim_sql("address") + ", '" + WS_CLASS_SQL + "+')"

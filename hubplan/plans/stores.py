@@ -25,7 +25,7 @@ def store_directory_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.directory(read_table(spark, base_dir, "listing_pages"), read_table(spark, base_dir, "store_details"))
 
 
-def write_store_directory(directory: DataFrame, root: str) -> None:
+def write_store_directory(directory: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """One CSV file per search area (folder ``search_area=<name>``), header once, UTF-8 with BOM.
 
     Rows of an area follow category order, as if each category's batch were appended
@@ -36,7 +36,7 @@ def write_store_directory(directory: DataFrame, root: str) -> None:
         "search_area", "category_order", "category", "listing_id")
     cols = ["search_area", "category_order", "category", "name", "listing_id", "address"]
     out = ordered.select(*cols).withColumnRenamed("category_order", BOM + "category_order")
-    (out.write.mode("overwrite").partitionBy("search_area").option("header", True).option("encoding", "UTF-8")
+    (out.write.mode(mode).partitionBy("search_area").option("header", True).option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(root))
 
 

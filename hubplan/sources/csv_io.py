@@ -46,9 +46,10 @@ def legacy_text(df: DataFrame) -> DataFrame:
     return out
 
 
-def write_csv(df: DataFrame, path: str, encoding: str = "utf-8-sig", mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, encoding: str = "utf-8-sig", mode: str = "errorifexists") -> None:
     """Write with a header. ``utf-8-sig`` prefixes the byte-order mark to the header line;
-    ``cp949`` goes through :func:`legacy_text`."""
+    ``cp949`` goes through :func:`legacy_text`. An existing target is refused unless the
+    caller passes another mode."""
     _allow_legacy_charsets(df.sparkSession)
     out = legacy_text(df) if java_charset(encoding) == java_charset("cp949") else df
     if encoding.lower() == "utf-8-sig" and df.columns:
@@ -61,7 +62,7 @@ def write_csv(df: DataFrame, path: str, encoding: str = "utf-8-sig", mode: str =
 
 def append_csv_batches(df: DataFrame, path: str, batch_col: str, order_col: str,
                        encoding: str = "utf-8-sig") -> None:
-    """Reset the target, then append one batch per value of ``batch_col`` in ``order_col`` order.
+    """Write to a new target, then append one batch per value of ``batch_col`` in ``order_col`` order.
 
     Each appended batch is its own set of part files with its own header line, the
     same as appending per category to one file. The list of batch values is a small
@@ -72,10 +73,10 @@ def append_csv_batches(df: DataFrame, path: str, batch_col: str, order_col: str,
     for row in batches:
         part = df.filter(F.col(batch_col) == F.lit(row[batch_col])).filter(
             F.col(order_col) == F.lit(row[order_col]))
-        write_csv(part, path, encoding, mode="overwrite" if first else "append")
+        write_csv(part, path, encoding, mode="errorifexists" if first else "append")
         first = False
     if first:
-        write_csv(df.limit(0), path, encoding, mode="overwrite")
+        write_csv(df.limit(0), path, encoding)
 
 
 def _starts_with_bom(spark: SparkSession, file: str) -> bool:
