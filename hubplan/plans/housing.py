@@ -117,6 +117,11 @@ def housing_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.map_layer(housing_geocode_cached(spark, base_dir))
 
 
+def housing_map_centre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Point count and mean position of the housing map layer."""
+    return H.map_center(housing_geocode_cached(spark, base_dir))
+
+
 def write_map_layer(layer: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Records as JSON lines (one object per line, Korean text unescaped)."""
     layer.select(F.col("record").alias("value")).write.mode(mode).text(path)

@@ -161,3 +161,9 @@ def test_one_hot_and_conform(spark):
     assert out.columns == ["k", "y"]
     with pytest.raises(ValueError):
         conform(df, ["missing"])
+
+
+def test_housing_map_centre(spark, sf001):
+    c = P.housing_map_centre(spark, sf001).first()
+    pts = P.housing_geocode_cached(spark, sf001).agg(F.count("*").alias("n"), F.avg("lon").alias("lon")).first()
+    assert c.points == pts.n and abs(c.lon - pts.lon) < 1e-12

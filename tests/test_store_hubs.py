@@ -124,3 +124,18 @@ def test_hub_table_and_maps(spark, sf001):
     assert all(len(r.hull) >= 1 for r in rows)
     rec = json.loads(P.map_records(pts, hubs).first().record)
     assert "lat" in rec
+
+
+def test_map_records_and_centres(spark, sf001):
+    import json
+    from pyspark.sql import functions as F
+    recs = P.store_map_records(spark, sf001).collect()
+    layers = {r.layer for r in recs}
+    assert layers == {"store", "hub"}
+    parsed = [json.loads(r.record) for r in recs]
+    assert all("\\u" not in r.record for r in recs)
+    assert all(p["shape"] in ("polygon", "line", "point") for p, r in zip(parsed, recs) if r.layer == "hub")
+    centre = {r.search_area: r for r in P.store_map_centre(spark, sf001).collect()}
+    pts = P.store_hubs(spark, sf001).groupBy("search_area").agg(F.count("*").alias("n"), F.avg("lat").alias("lat"))
+    for r in pts.collect():
+        assert centre[r.search_area].points == r.n and abs(centre[r.search_area].lat - r.lat) < 1e-12
