@@ -86,3 +86,15 @@ def test_grid_search_small_grid(spark, base_data):
     rows, best = M.grid_search(base_data, folds=3, parallelism=4, grid=grid)
     assert len(rows) == 4 and best in rows
     assert best[5] == max(r[5] for r in rows)
+
+
+def test_tree_comparison_laws(spark, sf001):
+    # asserted at sf0.01: on the smallest tables the depth-12 forest overfits the few training rows
+    trees = {r.model: r for r in P.tree_model_scores(spark, sf001).collect()}
+    base = {r.model: r for r in P.baseline_model_scores(spark, sf001).collect()}
+    assert all(t.r2 > base["mean"].r2 for t in trees.values())
+    assert sorted(t.r2_rank for t in trees.values()) == [1, 2, 3, 4]
+    assert sorted(t.rmsle_rank for t in trees.values()) == [1, 2, 3, 4]
+    assert trees["gradient_boosting"].r2 > base["linear"].r2
+    assert abs(trees["regularized_boosting"].r2 - trees["gradient_boosting"].r2) <= 0.05
+    assert trees["random_forest"].r2 > trees["decision_tree"].r2 - 0.02
