@@ -48,33 +48,32 @@ def radius_pairs(points: DataFrame, max_km: float, id_col: str = "id", by: list[
     return j.select(*by, "id_a", "id_b", km.alias("km")).filter(F.col("km") <= max_km)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, component) with component = smallest id of the connected component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, comp) with comp = smallest id of the connected component.
 
     nodes: column id. edges: columns id_a, id_b. Isolated nodes are their own component.
+    Rounds go on until no label falls any more.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     und = edges.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")).unionByName(
-        edges.select(F.col("id_b").alias("src"), F.col("id_a").alias("dst")))
-    und = und.checkpoint()
-    labels = nodes.select("id").distinct().withColumn("comp", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+        edges.select(F.col("id_b").alias("src"), F.col("id_a").alias("dst"))).checkpoint()
+    labels = nodes.select("id").distinct().withColumn("comp", F.col("id"))
+    if und.isEmpty():
+        return labels
+    labels, before = labels.checkpoint(), None
+    while True:
         # one hop: every node takes the smallest label among itself and its neighbours
-        hop = und.join(labels.select(F.col("id").alias("src"), "comp"), "src").select(
-            F.col("dst").alias("id"), "comp")
-        nxt = labels.select("id", "comp").unionByName(hop).groupBy("id").agg(F.min("comp").alias("comp"))
-        nxt = nxt.checkpoint()
+        hop = und.join(labels, und["src"] == labels["id"]).select(F.col("dst").alias("id"), "comp")
+        near = labels.unionByName(hop).groupBy("id").agg(F.min("comp").alias("comp"))
         # pointer jumping: a node also takes its label's label
-        other = nxt.select(F.col("id").alias("via"), F.col("comp").alias("via_comp"))
-        nxt = nxt.join(other, nxt["comp"] == other["via"]).select(
-            "id", F.least(F.col("comp"), F.col("via_comp")).alias("comp")).checkpoint()
-        old = labels.select(F.col("id").alias("old_id"), F.col("comp").alias("old"))
-        changed = nxt.join(old, nxt["id"] == old["old_id"]).filter(F.col("comp") != F.col("old")).count()
-        labels = nxt
-        if changed == 0:
+        via = near.select(F.col("id").alias("via"), F.col("comp").alias("via_comp"))
+        labels = near.join(via, near["comp"] == via["via"]).select(
+            "id", F.least("comp", "via_comp").alias("comp")).checkpoint()
+        # labels only fall, so an unchanged sum means that none did
+        total = labels.agg(F.sum(F.col("comp").cast("decimal(38,0)"))).first()[0]
+        if total == before:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        before = total
 
 
 def nearest_in_group(points: DataFrame, by: list[str], id_col: str, cell0: float = 0.002,

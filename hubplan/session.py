@@ -29,17 +29,23 @@ def local_session(cores: int = 8, app: str = "hubplan") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for checkpoints and intermediate tables, which every executor must be able to reach.
 
-    On a cluster this setting names storage every executor can reach. Only
-    when it is unset (a local session in tests) do we fall back to a fresh
-    folder under the system temporary directory and record it in the session.
+    It is the one the session already uses, else the one that ``spark.checkpoint.dir`` names. A local
+    session without either gets a fresh temporary folder; on a cluster that would lose data, so there
+    a missing setting is an error.
     """
+    context = spark.sparkContext
+    used = context._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root is None and used.isDefined():
+        return used.get()
+    if root is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="hubplan-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not used.isDefined():
+        context.setCheckpointDir(root)
     return root
 
 
