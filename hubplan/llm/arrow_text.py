@@ -21,8 +21,10 @@ _RNG = np.random.default_rng(20240229)
 _BYTE_VALUES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _PLACE_VALUES = _RNG.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)  # by place in a shingle, of 64 words at most
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: All ASCII bytes but letters and digits: words without their punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -70,10 +72,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """Words of the texts of a column: start, end (bytes), hash, and row_at[i]:row_at[i + 1] for row i."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, between: np.ndarray = WHITE_SPACE):
         self.data, self.offsets = text_bytes(column)
         inside = np.zeros(len(self.data) + 2, bool)
-        inside[1:-1] = ~_SPACE[self.data]
+        inside[1:-1] = ~between[self.data]
         starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
         cuts = self.offsets[(self.offsets > 0) & (self.offsets < len(self.data))]
         joined = cuts[inside[cuts] & inside[cuts + 1]]  # a text that ends and one that begins without white space
@@ -81,9 +83,13 @@ class Words:
         self.start, self.end = np.flatnonzero(starts), np.flatnonzero(ends)
         self.row_at = np.searchsorted(self.start, self.offsets)
         up, down = _power_tables(len(self.data) + 1)
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * up[:len(self.data)], out=total[1:])
-        self.hash = mix((total[self.end] - total[self.start]) * down[self.start])
+        self._total, self._down = np.zeros(len(self.data) + 1, np.uint64), down
+        np.cumsum(_BYTE_VALUES[self.data] * up[:len(self.data)], out=self._total[1:])
+        self.hash = self.span_hashes(self.start, self.end)
+
+    def span_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of data[start:end], equal for equal bytes wherever they stand."""
+        return mix((self._total[end] - self._total[start]) * self._down[start])
 
     def content_hashes(self) -> np.ndarray:
         """Two 64-bit values per text, equal for texts with the same words in the same order."""
