@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubplan.llm.contamination import benchmark_leaks
 from hubplan.llm.near_duplicates import near_duplicates
 from hubplan.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -25,3 +26,8 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     labels = spark.read.parquet(f"{base}/labels.parquet").filter(~_held_out())
     scores = toxicity_scores(documents, fit_toxicity(documents, labels))
     return scores.select("doc_id", _held_out().alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, as it stands or with other numbers, names and units."""
+    return benchmark_leaks(spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/benchmark.parquet"))
