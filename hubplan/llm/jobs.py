@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hubplan.llm.contamination import benchmark_leaks
 from hubplan.llm.near_duplicates import near_duplicates
+from hubplan.llm.personal_data import KINDS, personal_data
 from hubplan.llm.toxicity import fit_toxicity, toxicity_scores
 
 
@@ -31,3 +32,12 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold an item of the benchmark, as it stands or with other numbers, names and units."""
     return benchmark_leaks(spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/benchmark.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data of every document: strict spans counted by kind and as a digest, and all spans as text."""
+    found = personal_data(spark.read.parquet(f"{base}/documents.parquet"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in KINDS], F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
