@@ -61,8 +61,8 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column, one text after another, and the n + 1 offsets. Null counts as empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """All bytes of a string or binary column, one text after another, and the n + 1 offsets. Null counts as empty."""
+    column = pc.fill_null(column, "").cast(pa.large_binary())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hubplan.llm.contamination import benchmark_leaks
 from hubplan.llm.near_duplicates import near_duplicates
 from hubplan.llm.personal_data import KINDS, personal_data
+from hubplan.llm.pieces import decode, default_model, encode, read_vocabulary
 from hubplan.llm.toxicity import fit_toxicity, toxicity_scores
 
 
@@ -25,7 +26,7 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, by a model fitted to labelled documents that are not held out."""
     documents = spark.read.parquet(f"{base}/documents.parquet")
     labels = spark.read.parquet(f"{base}/labels.parquet").filter(~_held_out())
-    scores = toxicity_scores(documents, fit_toxicity(documents, labels))
+    scores = toxicity_scores(documents.select("doc_id", "text"), fit_toxicity(documents, labels))
     return scores.select("doc_id", _held_out().alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
 
 
@@ -36,8 +37,16 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """Personal data of every document: strict spans counted by kind and as a digest, and all spans as text."""
-    found = personal_data(spark.read.parquet(f"{base}/documents.parquet"))
+    found = personal_data(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in KINDS], F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives its text back."""
+    vocabulary = read_vocabulary(default_model())
+    documents = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    restored = decode(encode(documents, vocabulary), vocabulary)
+    return restored.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))

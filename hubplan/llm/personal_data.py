@@ -21,8 +21,6 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubplan.session import reliable
-
 KINDS = ("email", "ip", "card", "phone")
 
 _STRICT = {
@@ -63,28 +61,36 @@ _AGAINST = r"version|isbn|issn|order|invoice|serial|article|section|pedido|comma
 _FEATURES = ("size", "breaks", "left", "gazetteer", "context")
 
 
-def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, strict, spans): arrays of (kind, start, end) for every row, repeated ids included.
+def personal_data(documents: DataFrame, text_col: str = "text", strict_col: str = "strict", spans_col: str = "spans") -> DataFrame:
+    """The rows with two arrays of (kind, start, end) added, in place of any columns of those names.
 
     Offsets count code points from 0, end exclusive; null texts are empty. Strict spans of one kind do
     not overlap; an added span overlaps no other. Both arrays are in the order of KINDS, then start.
+    The texts are read twice, once to train the classifier and once to apply it.
     """
+    kept = [f"`{c}`" for c in documents.columns if c not in (strict_col, spans_col)]
+    accepted = _accepted(_proposed(documents.select(F.col(text_col).alias("text"))).select("found.*"))
+    plain = "transform({}, s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end))"
+    both = f"concat(found.strict, filter(found.loose, s -> {accepted}))"
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(text_col).alias("text"))
+    spans = _proposed(rows).select("row", F.expr(plain.format("found.strict")).alias("strict"), F.expr(plain.format(both)).alias("spans"))
+    ordered = F.concat(*[F.expr(f"array_sort(filter(spans, s -> s.kind = '{k}'))") for k in KINDS])
+    return spans.select(*[F.col(f"row.{c}") for c in kept], F.col("strict").alias(strict_col), ordered.alias(spans_col))
+
+
+def _proposed(rows: DataFrame) -> DataFrame:
+    """Rows with a column found: the strict spans, and looser ones that overlap neither them nor each other."""
     # the two characters that mark matches are replaced in the text, one for one
-    text = F.translate(F.coalesce(F.col(text_col), F.lit("")), "\x01\x02", "\x03\x03")
-    rows = documents.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("digits", F.col("text").rlike("[0-9]"))
-    found = rows.select("id", *[_matches(_STRICT[k], _NEEDS[k]).alias(f"strict_{k}") for k in KINDS],
-                        *[_matches(_LOOSE[k], _LOOSE_NEEDS[k]).alias(f"loose_{k}") for k in KINDS])
+    text = F.translate(F.coalesce("text", F.lit("")), "\x01\x02", "\x03\x03")
+    others = [c for c in rows.columns if c != "text"]
+    matched = rows.select(*others, text.alias("text")).withColumn("digits", F.col("text").rlike("[0-9]")).select(
+        *others, *[_matches(_STRICT[k], _NEEDS[k]).alias(f"strict_{k}") for k in KINDS],
+        *[_matches(_LOOSE[k], _LOOSE_NEEDS[k]).alias(f"loose_{k}") for k in KINDS])
     strict = F.concat(*[F.expr(f"transform(filter(strict_{k}, s -> {_VALID[k]}), s -> {_described(k, 1)})") for k in KINDS])
     loose = F.concat(*[F.expr(f"transform(loose_{k}, s -> {_described(k, 0)})") for k in KINDS])
-    spans = reliable(found.select("id", strict.alias("strict"), loose.alias("loose")).withColumn("loose", F.expr(
+    return matched.select(*others, strict.alias("strict"), loose.alias("loose")).select(*others, F.struct("strict", F.expr(
         "filter(loose, (s, i) -> NOT exists(strict, t -> t.start < s.end AND s.start < t.end) AND "
-        "NOT exists(slice(loose, 1, i), t -> t.start < s.end AND s.start < t.end))")))
-    accepted = _accepted(spans)
-    both = F.expr(f"concat(strict, filter(loose, s -> {accepted}))")
-    plain = "transform({}, s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end))"
-    ordered = F.concat(*[F.expr(f"array_sort(filter(spans, s -> s.kind = '{k}'))") for k in KINDS])
-    return spans.select("id", F.expr(plain.format("strict")).alias("strict"), both.alias("spans")).withColumn(
-        "spans", F.expr(plain.format("spans"))).select(F.col("id").alias(id_col), "strict", ordered.alias("spans"))
+        "NOT exists(slice(loose, 1, i), t -> t.start < s.end AND s.start < t.end))").alias("loose")).alias("found"))
 
 
 def redacted(text: Column, spans: Column) -> Column:

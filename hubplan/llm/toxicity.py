@@ -49,30 +49,30 @@ class ToxicityModel:
         return table
 
 
-def toxicity_scores(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """(id, score) for every row, repeated ids included; score from 0 to 1, at 0.5 toxic is as likely as not.
+def toxicity_scores(documents: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """The rows with a score from 0 to 1 added, in place of any column of that name; at 0.5 toxic is as likely as not.
 
     Null, empty and wordless texts get the score of a sentence without any known feature.
     """
     spark = documents.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast((model.features, model.weights, model.bias))
+    kept = [c for c in documents.columns if c != score_col]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = ToxicityModel(*shared.value)
         table = fitted.table()
-        for batch in slices(batches, "text"):
-            words, sentence, first = _sentences(batch.column("text"))
+        for batch in slices(batches, text_col):
+            words, sentence, first = _sentences(batch.column(text_col))
             z = np.full(batch.num_rows, fitted.bias)
             if len(first):
                 of_word = table[_features(words)].sum(axis=1, dtype=float)
                 rows = np.searchsorted(words.row_at, first, "right") - 1
                 np.maximum.at(z, rows, fitted.bias + np.add.reduceat(of_word, first))
-            yield pa.record_batch([batch.column("id"), pa.array(1 / (1 + np.exp(-z)))], ["id", "score"])
+            yield pa.record_batch([*[batch.column(c) for c in kept], pa.array(1 / (1 + np.exp(-z)))], [*kept, score_col])
 
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(score, "id long, score double").withColumnRenamed("id", id_col)
+    schema = documents.select(*[f"`{c}`" for c in kept]).withColumn(score_col, F.lit(0.0)).schema
+    return documents.mapInArrow(score, schema)
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -44,8 +44,7 @@ def test_strict_spans_equal_plain_patterns(spark):
 
 def test_redaction_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "Mail é x.y@z.org or +1 (446) 555-8962."), (2, None), (3, "nothing")], "doc_id long, text string")
-    spans = personal_data(docs)
-    done = docs.join(spans, "doc_id").select("doc_id", redacted(F.col("text"), F.col("spans")).alias("t")).collect()
+    done = personal_data(docs).select("doc_id", redacted(F.col("text"), F.col("spans")).alias("t")).collect()
     assert {r.doc_id: r.t for r in done} == {1: "Mail é [EMAIL] or [PHONE].", 2: None, 3: "nothing"}
     assert personal_data(docs.filter("false")).collect() == []
 
