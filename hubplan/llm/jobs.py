@@ -10,6 +10,8 @@ from hubplan.llm.near_duplicates import near_duplicates
 from hubplan.llm.personal_data import KINDS, personal_data
 from hubplan.llm.pieces import decode, default_model, encode, read_vocabulary
 from hubplan.llm.toxicity import fit_toxicity, toxicity_scores
+from hubplan.llm.warc import read_archives, write_archives
+from hubplan.session import scratch_path
 
 
 def _held_out(id_col: str = "doc_id"):
@@ -50,3 +52,11 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     documents = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     restored = decode(encode(documents, vocabulary), vocabulary)
     return restored.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """What the archives say of every page after writing all pages to them: payload size, digest and record type."""
+    path = scratch_path(spark, "warc")
+    write_archives(spark.read.parquet(f"{base}/pages.parquet"), path)
+    return read_archives(spark, path, payloads=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")

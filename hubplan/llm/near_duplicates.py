@@ -48,8 +48,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     ship_package(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
     signed = reliable(texts.mapInArrow(_sign, "id long, n_shingles long, content binary, signature array<long>"))
-    of_content = signed.filter("n_shingles > 0").groupBy("content").agg(
-        F.min_by(F.struct("n_shingles", "signature"), "id").alias("s"), F.min("id").alias("first"))
+    # stored, so that the join below deals out both sides anew and Spark can split a text with very many copies
+    of_content = reliable(signed.filter("n_shingles > 0").groupBy("content").agg(
+        F.min_by(F.struct("n_shingles", "signature"), "id").alias("s"), F.min("id").alias("first")))
     distinct = of_content.select(F.col("first").alias("id"), "s.n_shingles", "s.signature")
     links = reliable(_links(texts, _posted(distinct), percent))
     ends = links.select(F.col("id_a").alias("id")).unionByName(links.select(F.col("id_b").alias("id")))
