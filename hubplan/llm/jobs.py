@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hubplan.llm.contamination import benchmark_leaks
 from hubplan.llm.near_duplicates import near_duplicates
+from hubplan.llm.neighbours import nearest_neighbours
 from hubplan.llm.personal_data import KINDS, personal_data
 from hubplan.llm.pieces import decode, default_model, encode, read_vocabulary
 from hubplan.llm.toxicity import fit_toxicity, toxicity_scores
@@ -60,3 +61,9 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     write_archives(spark.read.parquet(f"{base}/pages.parquet"), path)
     return read_archives(spark, path, payloads=False).select(
         F.col("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")
+
+
+def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = spark.read.parquet(f"{base}/embeddings.parquet").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
