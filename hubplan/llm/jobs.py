@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubplan.llm.contamination import benchmark_leaks
+from hubplan.llm.languages import detect_languages, fit_languages
 from hubplan.llm.near_duplicates import near_duplicates
 from hubplan.llm.neighbours import nearest_neighbours
 from hubplan.llm.personal_data import KINDS, personal_data
 from hubplan.llm.pieces import decode, default_model, encode, read_vocabulary
+from hubplan.llm.quality import resampled
 from hubplan.llm.toxicity import fit_toxicity, toxicity_scores
 from hubplan.llm.warc import read_archives, write_archives
 from hubplan.session import scratch_path
@@ -67,3 +69,22 @@ def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = spark.read.parquet(f"{base}/embeddings.parquet").select("vec_id", "embedding")
     return nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document by its text, learnt from the languages of documents that are not held out."""
+    documents = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "lang")
+    model = fit_languages(documents.filter(~_held_out()))
+    return detect_languages(documents.select("doc_id", "text"), model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its importance weight, and whether it is drawn to match the good ones.
+
+    As many documents are drawn as are good by the labels' share of good ones.
+    """
+    documents = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{base}/labels.parquet").filter("quality IS NOT NULL").select("doc_id", "quality")
+    share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
+    target = documents.join(labels.filter("quality = 1"), "doc_id", "left_semi")
+    return resampled(documents, target, round(share * documents.count()))
