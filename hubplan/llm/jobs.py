@@ -12,6 +12,7 @@ from hubplan.llm.neighbours import nearest_neighbours
 from hubplan.llm.personal_data import KINDS, personal_data
 from hubplan.llm.pieces import decode, default_model, encode, read_vocabulary
 from hubplan.llm.quality import resampled
+from hubplan.llm.repeated_passages import repeated_passages
 from hubplan.llm.toxicity import fit_toxicity, toxicity_scores
 from hubplan.llm.warc import read_archives, write_archives
 from hubplan.session import scratch_path
@@ -88,3 +89,8 @@ def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
     share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
     target = documents.join(labels.filter("quality = 1"), "doc_id", "left_semi")
     return resampled(documents, target, round(share * documents.count()))
+
+
+def repeated_document_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of documents that a document with a smaller id holds too."""
+    return repeated_passages(spark.read.parquet(f"{base}/documents.parquet"))
