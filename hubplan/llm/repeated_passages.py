@@ -35,8 +35,8 @@ _SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.75) -> DataFrame:
     """(id, start, end, first_id): passages that an earlier document holds too, by bytes of the UTF-8 text.
 
-    Earlier means a smaller id. Passages that overlap or touch are joined into one, and first_id is the
-    smallest id that holds any part of it. Repeats within one document are left alone, as are texts of
+    Earlier means a smaller id. Paragraphs no further apart than anchors can be, ANCHOR_WORDS, are joined
+    into one passage, and first_id is the smallest id that holds any part of it. Repeats within one document are left alone, as are texts of
     fewer than PARAGRAPH_WORDS words and null texts. Rows that repeat an id count as one document.
     """
     ship_package(documents.sparkSession)
@@ -57,12 +57,12 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     links = reliable(links)
     ends = links.select(F.col("id_a").alias("id")).unionByName(links.select(F.col("id_b").alias("id")))
     parts = connected_components(ends, links).select(F.col("id").alias("node"), "comp")
-    member = cut.select("id", "start", "end", node("id", "at").alias("node")).join(parts, "node")
+    member = cut.select("id", "at", "start", "end", node("id", "at").alias("node")).join(parts, "node")
     earliest = member.groupBy("comp").agg(F.min("id").alias("first_id"))
     later = member.join(earliest, "comp").filter("id > first_id")
     # passages are joined within each document
-    before = Window.partitionBy("id").orderBy("start", "end")
-    gap = F.coalesce(F.col("start") > F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)) + 1, F.lit(True))
+    before = Window.partitionBy("id").orderBy("at")
+    gap = F.coalesce(F.col("at") - F.lag("at").over(before) > ANCHOR_WORDS, F.lit(True))
     return later.withColumn("gap", gap.cast("int")).withColumn("passage", F.sum("gap").over(before.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
         "id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id")).select(
         F.col("id").alias(id_col), "start", "end", "first_id")
