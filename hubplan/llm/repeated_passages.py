@@ -5,11 +5,12 @@ anchor: a word whose hash is the smallest among some ANCHOR_WORDS neighbours. It
 words. Wherever a passage of ANCHOR_WORDS + PARAGRAPH_WORDS - 1 = 50 words stands, it holds the same
 anchors and therefore an identical paragraph.
 
-Paragraphs are posted under one band for their whole content, which no copy can miss, and BANDS bands
-of one MinHash value each, which pairs at a similarity of 0.75 share with a chance of 94 %. In each
-band all paragraphs with a value are compared with the first one: as many comparisons as paragraphs,
-however common a passage is. Comparisons are exact, on sets of five-word shingles; connected
-paragraphs form a cluster, of which the first stays and the others are passages to remove.
+Paragraphs are posted under two bands: one for their whole content, which no copy can miss, and one
+MinHash value, which an edited copy at a similarity of 0.75 shares with a chance of 75 % for each of the
+paragraphs that a passage holds. In each band all paragraphs with a value are compared with the first
+one: as many comparisons as paragraphs, however common a passage is. Paragraphs that differ are
+compared exactly, on sets of five-word shingles. Connected paragraphs form a cluster, of which those in
+the first document stay and the others are passages to remove.
 """
 
 from __future__ import annotations
@@ -27,47 +28,63 @@ from hubplan.session import reliable, ship_package
 
 ANCHOR_WORDS = 35
 PARAGRAPH_WORDS = 16
-BANDS = 2
-_SEEDS = mix(np.arange(301, 301 + BANDS, dtype=np.uint64))
+#: Paragraphs less than this far apart, about as far as neighbouring anchors can be, belong to one passage.
+JOINED_BYTES = 200
+#: A paragraph's place is its first byte in the text and, in the lowest bits, its length.
+LENGTH_BITS = 24
 _SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 
 
 def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.75) -> DataFrame:
     """(id, start, end, first_id): passages that an earlier document holds too, by bytes of the UTF-8 text.
 
-    Earlier means a smaller id. Paragraphs no further apart than anchors can be, ANCHOR_WORDS, are joined
-    into one passage, and first_id is the smallest id that holds any part of it. Repeats within one document are left alone, as are texts of
-    fewer than PARAGRAPH_WORDS words and null texts. Rows that repeat an id count as one document.
+    Earlier means a smaller id. Repeated paragraphs less than JOINED_BYTES apart are joined into one
+    passage, and first_id is the smallest id that holds any part of it. Repeats within one document are
+    left alone, as are texts of fewer than PARAGRAPH_WORDS words and null texts. Rows that repeat an id
+    count as one document.
     """
     ship_package(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL AND text IS NOT NULL")
-    posted = texts.mapInArrow(_post, "band long, id long, at int")
-    first = posted.groupBy("band").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).filter("first.id < last")
-    pairs = reliable(posted.join(first, "band").filter("id <> first.id").select(
-        "id", "at", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at")).distinct())
-    wanted = pairs.select("id", "at").unionByName(pairs.select(F.col("first_id").alias("id"), F.col("first_at").alias("at")))
-    wanted = wanted.groupBy("id").agg(F.collect_set("at").alias("places"))  # no more than a text has
-    cut = reliable(texts.join(wanted, "id").mapInArrow(_cut, "id long, at int, start long, end long, shingles array<long>").dropDuplicates(["id", "at"]))
+    posted = texts.mapInArrow(_post, "band long, id long, place long")
+    first = posted.groupBy("band").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last")).filter("first.id < last")
+    # bands for whole contents are odd
+    pairs = reliable(posted.join(first, "band").filter("id <> first.id").groupBy(
+        "id", "place", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place")).agg(F.max(F.col("band").bitwiseAND(1)).alias("equal")))
     node = lambda a, b: F.xxhash64(a, b)
-    mine = cut.select("id", "at", F.col("shingles").alias("mine"))
-    theirs = cut.select(F.col("id").alias("first_id"), F.col("at").alias("first_at"), F.col("shingles").alias("theirs"))
-    common = F.size(F.array_intersect("mine", "theirs"))
-    links = pairs.join(mine, ["id", "at"]).join(theirs, ["first_id", "first_at"]).filter(
-        common >= similarity * (F.size("mine") + F.size("theirs") - common)).select(node("id", "at").alias("id_a"), node("first_id", "first_at").alias("id_b"))
-    links = reliable(links)
-    ends = links.select(F.col("id_a").alias("id")).unionByName(links.select(F.col("id_b").alias("id")))
-    parts = connected_components(ends, links).select(F.col("id").alias("node"), "comp")
-    member = cut.select("id", "at", "start", "end", node("id", "at").alias("node")).join(parts, "node")
-    earliest = member.groupBy("comp").agg(F.min("id").alias("first_id"))
-    later = member.join(earliest, "comp").filter("id > first_id")
+    copies = pairs.filter("equal = 1").select("id", "place", node("first_id", "first_place").alias("node"), "first_id")
+    edited = _similar(texts, pairs.filter("equal = 0").drop("equal"), similarity)
+    # links between edited copies hold for the paragraphs that these are copies of
+    of_copy = copies.select(node("id", "place").alias("copy"), "node", "first_id")
+    ends = edited.select(F.monotonically_increasing_id().alias("link"), F.explode(F.array(
+        F.struct("id", "place"), F.struct(F.col("first_id").alias("id"), F.col("first_place").alias("place")))).alias("p")).select("link", "p.*")
+    ends = reliable(ends.withColumn("copy", node("id", "place")).join(of_copy, "copy", "left").select(
+        "link", "id", "place", F.coalesce("node", "copy").alias("node"), F.coalesce("first_id", "id").alias("first_id")))
+    links = ends.groupBy("link").agg(F.min("node").alias("id_a"), F.max("node").alias("id_b")).filter("id_a <> id_b")
+    parts = connected_components(ends.select(F.col("node").alias("id")), links).select(F.col("id").alias("node"), "comp")
+    clusters = ends.select("node", "first_id").distinct().join(parts, "node")
+    earliest = clusters.join(clusters.groupBy("comp").agg(F.min("first_id").alias("earliest")), "comp").select("node", "earliest").distinct()
+    later = copies.unionByName(ends.drop("link")).distinct().join(earliest, "node", "left").withColumn(
+        "first_id", F.least("first_id", "earliest")).filter("id > first_id")
     # passages are joined within each document
-    before = Window.partitionBy("id").orderBy("at")
-    gap = F.coalesce(F.col("at") - F.lag("at").over(before) > ANCHOR_WORDS, F.lit(True))
-    return later.withColumn("gap", gap.cast("int")).withColumn("passage", F.sum("gap").over(before.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
-        "id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id")).select(
+    spans = later.select("id", "first_id", F.shiftright("place", LENGTH_BITS).alias("start"), F.col("place").bitwiseAND((1 << LENGTH_BITS) - 1).alias("bytes"))
+    before = Window.partitionBy("id").orderBy("start")
+    gap = F.coalesce(F.col("start") - F.lag(F.col("start") + F.col("bytes")).over(before) > JOINED_BYTES, F.lit(True))
+    return spans.withColumn("gap", gap.cast("int")).withColumn("passage", F.sum("gap").over(before)).groupBy("id", "passage").agg(
+        F.min("start").alias("start"), F.max(F.col("start") + F.col("bytes")).alias("end"), F.min("first_id").alias("first_id")).select(
         F.col("id").alias(id_col), "start", "end", "first_id")
 
 
+def _similar(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of paragraphs whose sets of shingles are similar enough."""
+    wanted = pairs.select("id", "place").unionByName(pairs.select(F.col("first_id").alias("id"), F.col("first_place").alias("place")))
+    wanted = wanted.groupBy("id").agg(F.collect_set("place").alias("places"))  # no more than a text has
+    cut = reliable(texts.join(wanted, "id").mapInArrow(_cut, "id long, place long, shingles array<long>").dropDuplicates(["id", "place"]))
+    theirs = cut.select(F.col("id").alias("first_id"), F.col("place").alias("first_place"), F.col("shingles").alias("theirs"))
+    common = F.size(F.array_intersect("shingles", "theirs"))
+    return reliable(pairs.join(cut, ["id", "place"]).join(theirs, ["first_id", "first_place"]).filter(
+        common >= similarity * (F.size("shingles") + F.size("theirs") - common)).select("id", "place", "first_id", "first_place"))
+
+
 def anchors(hashes: np.ndarray) -> np.ndarray:
     """Places of the smallest hash in every run of ANCHOR_WORDS neighbours, the last one of equals."""
     if len(hashes) < ANCHOR_WORDS:
@@ -99,25 +116,24 @@ def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         place, row = np.concatenate(places), np.concatenate(rows)
         own = shingles[place[:, None] + np.arange(_SHINGLES)]
-        bands = [mix((own * (2 * np.arange(_SHINGLES, dtype=np.uint64) + 1)).sum(axis=1))]
-        bands += [mix(((own ^ seed) * (seed | np.uint64(1))).min(axis=1) ^ seed) for seed in _SEEDS]
-        ids, at = batch.column("id").to_numpy()[row], place - words.row_at[row]
-        for band in bands:
-            yield pa.record_batch([pa.array(band.view(np.int64)), pa.array(ids), pa.array(at, pa.int32())], ["band", "id", "at"])
+        content = mix((own * (2 * np.arange(_SHINGLES, dtype=np.uint64) + 1)).sum(axis=1)) | np.uint64(1)
+        lowest = mix(own.min(axis=1)) & ~np.uint64(1)
+        ids = batch.column("id").to_numpy()[row]
+        start, end = words.start[place], words.end[place + PARAGRAPH_WORDS - 1]
+        where = (start - words.offsets[row] << LENGTH_BITS) + end - start
+        for band in (content, lowest):
+            yield pa.record_batch([pa.array(band.view(np.int64)), pa.array(ids), pa.array(where)], ["band", "id", "place"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = Words(batch.column("text"))
         shingles = _shingles(words).view(np.int64)
-        counts = batch.column("places").value_lengths().to_numpy()
-        row = np.repeat(np.arange(batch.num_rows), counts)
-        at = batch.column("places").flatten().to_numpy()
-        inside = at + PARAGRAPH_WORDS <= np.diff(words.row_at)[row]  # else the place is in another text of this id
-        row, at = row[inside], at[inside]
-        place = words.row_at[row] + at
+        where = batch.column("places").flatten().to_numpy()
+        row = np.repeat(np.arange(batch.num_rows), batch.column("places").value_lengths().to_numpy())
+        place = np.searchsorted(words.start, (where >> LENGTH_BITS) + words.offsets[row])
+        inside = place + PARAGRAPH_WORDS <= words.row_at[1:][row]  # else the place is in another text of this id
+        row, where, place = row[inside], where[inside], place[inside]
         own = shingles[place[:, None] + np.arange(_SHINGLES)] if len(place) else np.zeros((0, _SHINGLES), np.int64)
         sets = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * _SHINGLES, pa.int32()), pa.array(own.ravel()))
-        yield pa.record_batch([
-            batch.column("id").take(pa.array(row)), pa.array(at, pa.int32()), pa.array(words.start[place] - words.offsets[row]),
-            pa.array(words.end[place + PARAGRAPH_WORDS - 1] - words.offsets[row]), sets], ["id", "at", "start", "end", "shingles"])
+        yield pa.record_batch([batch.column("id").take(pa.array(row)), pa.array(where), sets], ["id", "place", "shingles"])
