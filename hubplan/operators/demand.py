@@ -127,8 +127,9 @@ def demand_dataset(raw: DataFrame, weather: DataFrame, district: str | None = No
 
 
 def station_districts(weather: DataFrame) -> DataFrame:
-    """The district each station serves, as named in the weather feed."""
-    return weather.groupBy("station_id").agg(F.min("district").alias("district"))
+    """The district each station serves: the one that most of its observations name, of equals the latest received."""
+    named = weather.groupBy("station_id", "district").agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("latest"))
+    return named.groupBy("station_id").agg(F.max(F.struct("rows", "latest", "district")).alias("most")).select("station_id", "most.district")
 
 
 def visibility_hourly(visibility: DataFrame, weather: DataFrame) -> DataFrame:

@@ -90,7 +90,9 @@ FROM totals t JOIN wx w ON t.district = w.district AND t.order_date = w.obs_date
 
 DEMAND_DATASET_WITH_VISIBILITY_SQL = f"""
 WITH ds AS ({DEMAND_DATASET_SQL}),
-st AS (SELECT station_id, MIN(district) AS district FROM weather_obs GROUP BY station_id),
+named AS (SELECT station_id, district, COUNT(*) AS n, MAX(received_at) AS latest FROM weather_obs GROUP BY station_id, district),
+st AS (SELECT station_id, district FROM (SELECT *, ROW_NUMBER() OVER (
+         PARTITION BY station_id ORDER BY n DESC, latest DESC, district DESC) AS place FROM named) AS ranked WHERE place = 1),
 vs AS (SELECT station_id, observed_at, MAX(visibility_10m) AS visibility FROM visibility_obs
        GROUP BY station_id, observed_at),
 vd AS (SELECT st.district, CAST(vs.observed_at AS DATE) AS obs_date,

@@ -116,7 +116,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_source(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of one table: a landing folder of parquet files, or a single stored file.
+    """A file stream of one table: a folder of parquet files, or a single stored file.
 
     A single file is read through its folder with a file-name filter, since file
     streams watch folders.
@@ -124,7 +124,9 @@ def stream_source(spark: SparkSession, path: str, name: str, max_files: int | No
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(location).isFile():
         folder, _, fname = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", fname).parquet(folder)
     return reader.parquet(path)

@@ -27,7 +27,10 @@ def test_matches_duckdb(spark, sf001, job, sql):
     assert rows_equal(job(spark, sf001), duck(sf001), sql) > 0
 
 
-@pytest.mark.parametrize("job,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
+ODD_CASES = CASES[:3] + [c for c in CASES[3:] if c[0] is P.demand_dataset_with_visibility]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_matches_duckdb_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     rows_equal(job(spark, odd), duck(odd), sql)
@@ -71,3 +74,11 @@ def test_single_exchange_for_dedup_and_sum(spark, sf001):
     plan = P.hourly_demand_totals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     # adaptive plans print the initial plan; count shuffle exchanges in it
     assert plan.count("Exchange hashpartitioning") <= 1, plan
+
+
+def test_stray_row_does_not_move_a_station(spark):
+    """Station and district names are made up for the test."""
+    from hubplan.operators.demand import station_districts
+    rows = [(1, "B", "2021-01-02"), (1, "B", "2021-01-03"), (1, "A", "2021-01-04"), (2, "D", "2021-01-02"), (2, "C", "2021-01-01")]
+    weather = spark.createDataFrame(rows, "station_id long, district string, received_at string")
+    assert {r.station_id: r.district for r in station_districts(weather).collect()} == {1: "B", 2: "D"}

@@ -81,3 +81,15 @@ def test_directory_retracts_when_earlier_category_arrives_later(spark, sf001):
 def test_late_rows_match_duckdb(spark, sf0001):
     # the stream keeps late rows as they arrived, repeats included
     rows_equal(P.streaming_late_orders(spark, sf0001), duck(sf0001), P.STREAMING_LATE_ORDERS_SQL)
+
+
+def test_stream_reads_a_file_and_a_folder_of_parts_alike(spark, sf0001, tmp_path):
+    from hubplan.sources.tables import read_table, stream_source, table_path
+    read_table(spark, sf0001, "store_details").repartition(3).write.parquet(f"{tmp_path}/store_details.parquet")
+    counts = []
+    for n, base in enumerate((sf0001, str(tmp_path))):
+        feed = stream_source(spark, table_path(base, "store_details"), "store_details")
+        feed.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/state{n}").trigger(
+            availableNow=True).start(f"{tmp_path}/out{n}").awaitTermination()
+        counts.append(spark.read.parquet(f"{tmp_path}/out{n}").count())
+    assert counts[0] == counts[1] > 0
