@@ -18,6 +18,10 @@ from hubplan.llm.warc import read_archives, write_archives
 from hubplan.session import scratch_path
 
 
+#: Documents labelled as good that the target model of resampling is fitted to, chosen by a hash of their ids.
+GOOD_DOCUMENTS = 20_000
+
+
 def _held_out(id_col: str = "doc_id"):
     """Every fifth document by a checksum of its id is kept from training."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
@@ -87,7 +91,8 @@ def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
     documents = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{base}/labels.parquet").filter("quality IS NOT NULL").select("doc_id", "quality")
     share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
-    target = documents.join(labels.filter("quality = 1"), "doc_id", "left_semi")
+    good = labels.filter("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(GOOD_DOCUMENTS).select("doc_id")
+    target = documents.join(F.broadcast(good), "doc_id", "left_semi")
     return resampled(documents, target, round(share * documents.count()))
 
 
