@@ -1,10 +1,10 @@
 """Streaming hourly demand, weather upsert and the demand view over both.
 
-Hourly totals: feed rows with a valid hour are split into on-time and late (more
-than 24 h after the end of their hour); late rows go to a quarantine table, on-time
-rows are de-duplicated and summed in a stateful aggregation. The watermark on the
-hour's end (24 h + 1 h slack) lets Spark drop the state of closed hours; any row
-older than it is late by the rule above, so nothing counted is lost.
+Hourly totals: each feed row with a valid hour is late or on time by its own two times
+(late: loaded more than 24 h after the end of its hour). Late rows go to a quarantine
+table. On-time rows are kept in a log by arrival day, so that a repeat is found however
+much later it arrives, and are added to the stored totals of their hours. No watermark is
+used: files may arrive in any order, and one early row must not close the hours of others.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from hubplan.functions.calendar import hour_end
 from hubplan.operators import demand as D
 from hubplan.sources.tables import ORDER_COUNTS, WEATHER_OBS, stream_source
-from hubplan.streaming.upsert_log import read_current, write_epoch
+from hubplan.streaming.merge import TOTALS_SCHEMA, add_rows
+from hubplan.streaming.upsert_log import exists, read_current, read_folders, write_epoch, write_partitions
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 HOUR_KEY = D.HOUR_KEY
-WEATHER_KEY = ["station_id", "observed_at"]
 
 
 def _run(query_builder, checkpoint: str, once: bool = True):
@@ -32,61 +32,64 @@ def _run(query_builder, checkpoint: str, once: bool = True):
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
-    """Valid-hour rows with their hour end and the late flag."""
+    """Valid-hour rows with the late flag."""
     he = hour_end(F.col("order_date"), F.col("hour"))
-    return (feed.filter(D.valid_hour()).withColumn("hour_end", he)
-            .withColumn("late", F.col("loaded_at") > F.col("hour_end") + F.expr(LATE_AFTER))
-            # watermarks need a zone-aware timestamp; the session zone is UTC
-            .withColumn("event_time", F.col("hour_end").cast("timestamp")))
+    return feed.filter(D.valid_hour()).withColumn("late", F.col("loaded_at") > he + F.expr(LATE_AFTER))
 
 
-def hourly_demand_stream(spark: SparkSession, source: str, root: str, once: bool = True):
-    """Maintain on-time hourly totals at root/totals and late rows at root/late."""
-    feed = classify_feed(stream_source(spark, source, "order_counts"))
-    late = feed.filter("late").select(*D.FEED_COLUMNS)
+def hourly_demand_stream(spark: SparkSession, source: str, root: str, once: bool = True, max_files: int | None = None):
+    """Maintain on-time hourly totals at root/totals, their feed rows at root/rows and late rows at root/late."""
+    feed = classify_feed(stream_source(spark, source, "order_counts", max_files))
 
-    def sink_late(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, f"{root}/late", epoch_id)
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch.filter("late").select(*D.FEED_COLUMNS), f"{root}/late", epoch_id)
+        rows = _new_rows(spark, batch.filter("NOT late").select(*D.FEED_COLUMNS), f"{root}/rows", epoch_id)
+        add_rows(spark, rows, f"{root}/totals", epoch_id)
 
-    _run(late.writeStream.foreachBatch(sink_late), f"{root}/_checkpoints/late", once)
+    return _run(feed.writeStream.foreachBatch(sink), f"{root}/_checkpoints/totals", once)
 
-    on_time = (feed.filter(~F.col("late")).withWatermark("event_time", "25 hours")
-               .dropDuplicates(D.FEED_COLUMNS + ["event_time"]))
-    totals = on_time.groupBy(*HOUR_KEY, "event_time").agg(
-        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
-        F.count(F.lit(1)).alias("rows"))
 
-    def sink_totals(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch.drop("event_time"), f"{root}/totals", epoch_id)
+def _new_rows(spark: SparkSession, rows: DataFrame, path: str, epoch_id: int) -> DataFrame:
+    """The distinct rows that no earlier batch held, after adding them to the log of rows.
 
-    return _run(totals.writeStream.outputMode("update").foreachBatch(sink_totals), f"{root}/_checkpoints/totals", once)
+    Repeats agree on loaded_at, so only the log's folders of the batch's arrival days are read.
+    """
+    rows = rows.dropDuplicates().withColumn("loaded_day", F.to_date("loaded_at"))
+    days = [r[0] for r in rows.select("loaded_day").distinct().collect()]
+    known = read_folders(spark, path, "loaded_day", days)
+    if known is not None:
+        known = known.filter(F.col("epoch") < epoch_id).select(*[F.col(c).alias(f"known_{c}") for c in D.FEED_COLUMNS])
+        same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in D.FEED_COLUMNS]
+        rows = rows.join(known, same, "left_anti")
+    # evens out the files: a busy day is split, small ones are not
+    write_partitions(rows.hint("rebalance", "loaded_day"), path, epoch_id, ["loaded_day"])
+    added = read_folders(spark, path, "loaded_day", days)
+    return rows.limit(0) if added is None else added.filter(F.col("epoch") == epoch_id).select(*D.FEED_COLUMNS)
 
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame:
-    schema = "order_date date, hour int, province string, district string, orders bigint, rows bigint"
-    return read_current(spark, f"{root}/totals", HOUR_KEY, schema)
+    return read_current(spark, f"{root}/totals", HOUR_KEY, TOTALS_SCHEMA).select(*HOUR_KEY, "orders", "rows")
 
 
 def current_late(spark: SparkSession, root: str) -> DataFrame:
-    from hubplan.streaming.upsert_log import exists
     if not exists(spark, f"{root}/late"):
         return spark.createDataFrame([], ORDER_COUNTS)
     return spark.read.parquet(f"{root}/late").drop("epoch")
 
 
 def weather_stream(spark: SparkSession, source: str, root: str, once: bool = True):
-    """Maintain the latest version of every station-hour at root/weather (no lateness cut)."""
-    obs = stream_source(spark, source, "weather_obs")
-    latest = D.latest_weather(obs)
-
+    """Append the latest version of every station-hour in each batch to root/weather (no lateness cut)."""
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, f"{root}/weather", epoch_id)
+        write_epoch(D.latest_weather(batch), f"{root}/weather", epoch_id)
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoints/weather", once)
+    return _run(stream_source(spark, source, "weather_obs").writeStream.foreachBatch(sink), f"{root}/_checkpoints/weather", once)
 
 
 def current_weather(spark: SparkSession, root: str) -> DataFrame:
-    return read_current(spark, f"{root}/weather", WEATHER_KEY, WEATHER_OBS).select(*WEATHER_OBS.fieldNames())
+    """The latest received version of every station-hour, whichever batch brought it."""
+    if not exists(spark, f"{root}/weather"):
+        return spark.createDataFrame([], WEATHER_OBS)
+    return D.latest_weather(spark.read.parquet(f"{root}/weather"))
 
 
 def demand_view(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,6 @@ Once every row has arrived, the current directory equals the batch directory.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +58,15 @@ def _refresh(spark: SparkSession, root: str, areas: DataFrame, epoch: int) -> No
     write_epoch(fresh.unionByName(marker), f"{root}/directory", epoch)
 
 
-def _version() -> int:
-    """Directory versions from the driver clock (microseconds), increasing across both streams.
+def _version(spark: SparkSession, root: str) -> int:
+    """One more than the newest stored version, so versions increase across both streams and all restarts.
 
     A retried batch recomputes its areas from the logs and simply adds a newer version.
     """
-    return time.time_ns() // 1000
+    if not exists(spark, f"{root}/directory"):
+        return 0
+    newest = spark.read.parquet(f"{root}/directory").agg(F.max("epoch")).first()[0]
+    return 0 if newest is None else newest + 1
 
 
 def run(spark: SparkSession, pages_source: str, details_source: str, root: str) -> DataFrame:
@@ -77,12 +78,12 @@ def run(spark: SparkSession, pages_source: str, details_source: str, root: str)
         items = L.extract_items(batch).filter("usable").select(
             "search_area", "category", "page_no", "listing_id", "category_order", "name")
         write_epoch(items, f"{root}/items", epoch_id)
-        _refresh(spark, root, items.select("search_area"), _version())
+        _refresh(spark, root, items.select("search_area"), _version(spark, root))
 
     def on_details(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, f"{root}/details", epoch_id)
         touched = _items(spark, root).join(batch.select("listing_id").distinct(), "listing_id").select("search_area")
-        _refresh(spark, root, touched, _version())
+        _refresh(spark, root, touched, _version(spark, root))
 
     for name, stream, fn in (("pages", pages, on_pages), ("details", details, on_details)):
         (stream.writeStream.foreachBatch(fn).option("checkpointLocation", f"{root}/_checkpoints/{name}")

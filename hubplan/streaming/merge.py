@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubplan.operators import demand as D
-from hubplan.streaming.upsert_log import exists, read_current, touch, write_partitions
+from hubplan.streaming.upsert_log import exists, read_current, read_folders, touch, write_partitions
 
 TOTALS_SCHEMA = ("order_date date, hour int, province string, district string, orders bigint, rows bigint, "
                  "null_orders bigint, last_loaded_at timestamp_ntz")
@@ -27,16 +27,24 @@ def merge_batch(spark: SparkSession, arrivals: DataFrame, root: str, batch: int)
     """Merge one batch of arrivals; returns False when the batch was already committed.
 
     Exact repeats agree on loaded_at, so they always fall in the same arrival day:
-    removing repeats inside the batch counts each row once over the whole feed. The
-    totals log is partitioned by order_date and batch, so a batch reads only the
-    folders of the order dates it touches (arrivals are at most days late), never
-    the whole history; it reads only batches before it, so a re-run recomputes and
-    overwrites exactly its own partitions.
+    removing repeats inside the batch counts each row once over the whole feed.
     """
     marker = f"{root}/commits/{batch}"
     if exists(spark, marker):
         return False
-    rows = arrivals.filter(D.valid_hour()).select(*D.FEED_COLUMNS).dropDuplicates()
+    add_rows(spark, arrivals.filter(D.valid_hour()).select(*D.FEED_COLUMNS).dropDuplicates(), f"{root}/totals", batch)
+    touch(spark, marker)
+    return True
+
+
+def add_rows(spark: SparkSession, rows: DataFrame, path: str, batch: int) -> None:
+    """Add distinct feed rows to the stored totals of their hours.
+
+    The totals log is partitioned by order_date and batch, so a batch reads only the
+    folders of the order dates it touches (arrivals are at most days late), never
+    the whole history; it reads only batches before it, so a re-run recomputes and
+    overwrites exactly its own partitions.
+    """
     delta = (rows.groupBy(*D.HOUR_KEY).agg(
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("d_orders"),
         F.count(F.lit(1)).alias("d_rows"),
@@ -44,7 +52,7 @@ def merge_batch(spark: SparkSession, arrivals: DataFrame, root: str, batch: int)
         F.max("loaded_at").alias("d_last"))).persist()
     dates = [r[0] for r in delta.select("order_date").distinct().collect()]
     if dates:
-        prior_log = _read_dates(spark, f"{root}/totals", dates)
+        prior_log = read_folders(spark, path, "order_date", dates)
         if prior_log is None:
             prior = spark.createDataFrame([], TOTALS_SCHEMA)
         else:
@@ -55,19 +63,8 @@ def merge_batch(spark: SparkSession, arrivals: DataFrame, root: str, batch: int)
             (F.coalesce("rows", F.lit(0)) + F.col("d_rows")).alias("rows"),
             (F.coalesce("null_orders", F.lit(0)) + F.col("d_null")).alias("null_orders"),
             F.greatest("last_loaded_at", "d_last").alias("last_loaded_at"))
-        write_partitions(merged, f"{root}/totals", batch, ["order_date"])
+        write_partitions(merged, path, batch, ["order_date"])
     delta.unpersist()
-    touch(spark, marker)
-    return True
-
-
-def _read_dates(spark: SparkSession, path: str, dates) -> DataFrame | None:
-    """The log rows of the given order dates only: just their folders are listed and read."""
-    folders = [f"{path}/order_date={d.isoformat()}" for d in dates]
-    folders = [f for f in folders if exists(spark, f)]
-    if not folders:
-        return None
-    return spark.read.option("basePath", path).parquet(*folders)
 
 
 def latest_rows(log: DataFrame, key: list[str]) -> DataFrame:

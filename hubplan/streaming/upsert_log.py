@@ -39,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def read_folders(spark: SparkSession, path: str, column: str, days: list) -> DataFrame | None:
+    """The log rows of the given days of its first partition column: just their folders are listed and read."""
+    folders = [f for f in (f"{path}/{column}={day.isoformat()}" for day in days) if exists(spark, f)]
+    return spark.read.option("basePath", path).parquet(*folders) if folders else None
+
+
 def read_current(spark: SparkSession, path: str, key: list[str], schema=None, before: int | None = None,
                  where=None) -> DataFrame:
     """The newest row of every key (dropping keys whose newest row is a retraction).

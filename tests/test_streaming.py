@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hubplan.plans import streaming_jobs as P
@@ -46,6 +47,18 @@ def test_hourly_stream_resumes_without_double_counting(spark, sf0001):
     rows_equal(SD.current_totals(spark, root), duck(sf0001), P.STREAMING_HOURLY_DEMAND_SQL)
 
 
+def test_hourly_stream_keeps_on_time_rows_in_any_order_of_files(spark, data_root, tmp_path):
+    """Rows loaded before their hour, repeats in later files and a restart change nothing."""
+    odd = f"{data_root}/odd"
+    feed = read_table(spark, odd, "order_counts").withColumn("part", F.ntile(4).over(Window.orderBy("loaded_at")))
+    landing, root = f"{tmp_path}/landing", f"{tmp_path}/state"
+    for parts in ([4, 1], [3, 2, 1]):  # the last quarter comes first, the first one comes twice
+        for part in parts:
+            feed.filter(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(landing)
+        SD.hourly_demand_stream(spark, landing, root, max_files=1)
+    assert rows_equal(SD.current_totals(spark, root), duck(odd), P.STREAMING_HOURLY_DEMAND_SQL) > 0
+
+
 def test_daily_merge_matches_batch_and_reruns_change_nothing(spark, sf0001):
     root = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
     feed = read_table(spark, sf0001, "order_counts")
