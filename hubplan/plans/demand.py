@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hubplan.operators import demand as D
-from hubplan.sources.csv_io import write_csv
-from hubplan.sources.tables import read_table
+from hubplan.session import reliable
+from hubplan.sources.csv_io import read_csv, read_csv_positional, typed, write_csv
+from hubplan.sources.tables import ORDER_COUNTS, WEATHER_OBS, read_table
 
 DEMAND_COLUMNS = ["order_date", "hour", "weekday", "temp", "rain", "snow", "province", "district",
                   "category", "orders"]
@@ -38,6 +39,20 @@ def write_demand_dataset(df: DataFrame, path: str, mode: str = "errorifexists")
     write_csv(df.select(*DEMAND_COLUMNS), path, encoding="utf-8-sig", mode=mode)
 
 
+def demand_dataset_from_files(spark: SparkSession, orders: str, weather: str, target: str, district: str | None = None,
+                              null_text: str = "") -> DataFrame:
+    """The hourly demand table from raw files, saved as CSV at target.
+
+    orders: CSV in UTF-8 without a header, columns in the order of the order feed. weather: CSV in CP949 with a
+    header. null_text stands for a missing value in both.
+    """
+    feed = typed(read_csv_positional(spark, orders, ORDER_COUNTS.fieldNames(), null_text=null_text), ORDER_COUNTS)
+    observed = typed(read_csv(spark, weather, "cp949", null_text), WEATHER_OBS)
+    table = reliable(D.demand_dataset(feed, observed, district))
+    write_demand_dataset(table, target)
+    return table
+
+
 def demand_dataset_with_visibility(spark: SparkSession, base_dir: str) -> DataFrame:
     weather = read_table(spark, base_dir, "weather_obs")
     ds = D.demand_dataset(read_table(spark, base_dir, "order_counts"), weather)

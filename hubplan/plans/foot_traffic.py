@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hubplan.operators import trend as TR
-from hubplan.sources.csv_io import write_csv
-from hubplan.sources.tables import read_table
+from hubplan.session import reliable
+from hubplan.sources.csv_io import read_csv, write_csv
+from hubplan.sources.tables import FOOT_TRAFFIC, read_table
 
 
 def foot_traffic_yearly_scan(spark: SparkSession, base_dir: str, district: str | None = None) -> DataFrame:
@@ -27,6 +29,23 @@ def foot_traffic_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.project_template(ft, TR.trend_growth(TR.yearly_totals(ft)))
 
 
+def foot_traffic_forecast_from_files(spark: SparkSession, files: dict[int, str], target: str, null_text: str = "") -> DataFrame:
+    """Next year's foot traffic from one CSV file a year, saved as CSV at target.
+
+    Columns are matched by name without surrounding spaces. A measure that a year's file lacks is null there.
+    """
+    years = [spark.createDataFrame([], FOOT_TRAFFIC)]
+    for year, path in sorted(files.items()):
+        rows = read_csv(spark, path, null_text=null_text)
+        numbers = [*TR.measure_columns(rows), "area_km2"]
+        years.append(rows.select(F.lit(year).alias("base_year"), *[
+            F.col(c).cast("double").alias(c) if c in numbers else F.col(c) for c in rows.columns]))
+    traffic = TR.union_years(years)
+    table = reliable(TR.project_template(traffic, TR.trend_growth(TR.yearly_totals(traffic))))
+    write_forecast(table, target)
+    return table
+
+
 def write_forecast(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Save the projected rows with a header, UTF-8 with byte-order mark."""
     write_csv(df, path, encoding="utf-8-sig", mode=mode)

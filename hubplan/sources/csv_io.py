@@ -36,16 +36,21 @@ def legacy_text(df: DataFrame) -> DataFrame:
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     out = df.select(*[F.replace(F.col(c), F.lit("\u00a0"), F.lit(" ")).alias(c) if c in strings else F.col(c)
                       for c in df.columns])
-    if strings:
-        cs = java_charset("cp949")
-        changed = [F.coalesce(F.decode(F.encode(F.col(c), cs), cs) != F.col(c), F.lit(False)) for c in strings]
-        lossy = F.count_if(F.greatest(*changed) if len(changed) > 1 else changed[0])
-        bad = out.agg(lossy.alias("bad")).first()["bad"]
-        if bad:
-            raise ValueError(f"{bad} rows hold characters that CP949 cannot encode")
+    require_encodable(out)
     return out
 
 
+def require_encodable(df: DataFrame) -> None:
+    """Fail if any text column holds a character that CP949 lacks."""
+    _allow_legacy_charsets(df.sparkSession)
+    cs = java_charset("cp949")
+    changed = [F.coalesce(F.decode(F.encode(F.col(f.name), cs), cs) != F.col(f.name), F.lit(False))
+               for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    bad = df.agg(F.count_if(F.greatest(*changed, F.lit(False), F.lit(False))).alias("bad")).first()["bad"]
+    if bad:
+        raise ValueError(f"{bad} rows hold characters that CP949 cannot encode")
+
+
 def write_csv(df: DataFrame, path: str, encoding: str = "utf-8-sig", mode: str = "errorifexists") -> None:
     """Write with a header. ``utf-8-sig`` prefixes the byte-order mark to the header line;
     ``cp949`` goes through :func:`legacy_text`. An existing target is refused unless the
@@ -60,25 +65,6 @@ def write_csv(df: DataFrame, path: str, encoding: str = "utf-8-sig", mode: str =
         .csv(path))
 
 
-def append_csv_batches(df: DataFrame, path: str, batch_col: str, order_col: str,
-                       encoding: str = "utf-8-sig") -> None:
-    """Write to a new target, then append one batch per value of ``batch_col`` in ``order_col`` order.
-
-    Each appended batch is its own set of part files with its own header line, the
-    same as appending per category to one file. The list of batch values is a small
-    driver-side list (one value per category), never the data.
-    """
-    batches = (df.select(batch_col, order_col).distinct().orderBy(order_col, batch_col).collect())
-    first = True
-    for row in batches:
-        part = df.filter(F.col(batch_col) == F.lit(row[batch_col])).filter(
-            F.col(order_col) == F.lit(row[order_col]))
-        write_csv(part, path, encoding, mode="errorifexists" if first else "append")
-        first = False
-    if first:
-        write_csv(df.limit(0), path, encoding)
-
-
 def _starts_with_bom(spark: SparkSession, file: str) -> bool:
     """Whether a file begins with the UTF-8 byte-order mark (reads its first three bytes).
 
@@ -151,29 +137,23 @@ def read_csv_any(spark: SparkSession, path: str, schema: T.StructType | None = N
     return out
 
 
-def read_csv(spark: SparkSession, paths, schema: T.StructType | None = None, header: bool = True,
-             encoding: str = "utf-8") -> DataFrame:
-    """Read CSV with a header; the first path that exists is used when several are given."""
+def _text_reader(spark: SparkSession, encoding: str, null_text: str):
     _allow_legacy_charsets(spark)
-    if isinstance(paths, str):
-        paths = [paths]
-    last_err = None
-    for p in paths:
-        try:
-            reader = (spark.read.option("header", header).option("encoding", java_charset(encoding))
-                      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-            if schema is not None:
-                reader = reader.schema(schema)
-            df = reader.csv(p)
-            return df.toDF(*[c.lstrip(BOM) for c in df.columns])
-        except Exception as err:  # a missing path: try the next one
-            last_err = err
-    raise FileNotFoundError(f"none of {paths} could be read") from last_err
-
-
-def read_csv_positional(spark: SparkSession, path: str, schema: T.StructType,
-                        encoding: str = "utf-8") -> DataFrame:
-    """Headerless CSV, columns named by position from the schema."""
-    _allow_legacy_charsets(spark)
-    return (spark.read.option("header", False).option("encoding", java_charset(encoding))
-            .schema(schema).csv(path))
+    return spark.read.option("encoding", java_charset(encoding)).option("nullValue", null_text).option("escape", '"')
+
+
+def read_csv(spark: SparkSession, path: str, encoding: str = "utf-8", null_text: str = "") -> DataFrame:
+    """CSV with a header, all values as text; column names lose a byte-order mark and surrounding spaces."""
+    df = _text_reader(spark, encoding, null_text).option("header", True).csv(path)
+    return df.toDF(*[c.lstrip(BOM).strip() for c in df.columns])
+
+
+def read_csv_positional(spark: SparkSession, path: str, columns: list[str], encoding: str = "utf-8", null_text: str = "") -> DataFrame:
+    """CSV without a header, all values as text, columns named by position."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return _text_reader(spark, encoding, null_text).schema(schema).csv(path)
+
+
+def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns cast to the types of the schema; a value that does not fit stops the job."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
