@@ -1,9 +1,14 @@
-"""Benchmark items in training documents, also those re-used with other numbers, names and units.
+"""Benchmark items in training documents, word for word or re-used with other numbers, names and units.
 
-Texts become templates: a number, a unit after a number and a capitalised word inside a sentence turn
-into typed placeholders, all other words count without case and punctuation. A document holds an
-item if it has enough of the item's template windows in the item's order, and if the slots agree:
-where the item repeats a value, the document repeats one too, and different values stay different.
+Two kinds of windows of a few words are looked up. Plain windows hold the lower-cased words without
+punctuation; a document holds an item if it has enough of them. An item shorter than a window counts as
+one window, so it is found wherever its words stand side by side.
+
+For changed copies, texts become templates: a number, a unit after a number and a capitalised word
+inside a sentence turn into typed placeholders. Windows of mostly placeholders would fit anything and
+are left out. A document holds an item if it has enough of the item's template windows in the item's
+order, and if the slots agree: where the item repeats a value, the document repeats one too, and
+different values stay different.
 
 Documents are read once and not shuffled. The benchmark is sent to the tasks in parts of a bounded
 size; a larger benchmark means more parts, each with its own pass over the documents.
@@ -17,6 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +45,34 @@ _JOINS = np.isin(np.arange(256), [44, 46])
 _FACTORS = mix(np.arange(2001, 2001 + WINDOW_WORDS, dtype=np.uint64)) | np.uint64(1)
 
 
+def _lower(column: pa.Array) -> pa.Array:
+    try:
+        return pc.utf8_lower(column)
+    except pa.ArrowInvalid:  # bytes that are not UTF-8
+        return pa.array([t if t is None else t.decode("utf-8", "replace").lower() for t in column.cast(pa.large_binary()).to_pylist()], pa.large_string())
+
+
+def _windows(words: np.ndarray, row_at: np.ndarray, length: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the window that begins at each word, and whether it lies within one text."""
+    n = max(0, len(words) - length + 1)
+    found = np.zeros(n, np.uint64)
+    for k in range(length if n else 0):
+        found += words[k:n + k] * _FACTORS[k]
+    row_end = np.repeat(row_at[1:], np.diff(row_at))[:n]
+    return mix(found), np.arange(n) + length <= row_end
+
+
 class Templates:
-    """Template words of the texts of a column; value has the hashes of the words themselves."""
+    """Template words of the texts of a column; value has the hashes of the words themselves.
+
+    plain has the hashes of all words, plain_at[i]:plain_at[i + 1] for row i. A number such as 1,000
+    is two plain words, but one template word.
+    """
 
     def __init__(self, column: pa.Array):
         words = Words(column, PUNCTUATION)
+        # lower-casing keeps the number of words
+        plain = Words(_lower(column), PUNCTUATION).hash if (words.data > 127).any() else words.hash
         first = np.zeros(len(words.start) + 1, bool)
         first[words.row_at[:-1]] = True
         first = first[:-1]
@@ -58,27 +87,49 @@ class Templates:
         opens = first.copy()
         opens[1:] |= stops[words.start[1:]] > stops[words.end[:-1]]
         upper = ((head >= 65) & (head <= 90)) | ((head == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-        template = np.where(upper & ~opens, _NAME, words.hash)
+        template = np.where(upper & ~opens, _NAME, plain)
         after_number = np.append(False, number[:-1])[:len(number)] & ~first
-        near = np.minimum(np.searchsorted(_UNIT_HASHES, words.hash), len(_UNIT_HASHES) - 1)
-        template = np.where(after_number & (_UNIT_HASHES[near] == words.hash), _UNIT, template)
+        near = np.minimum(np.searchsorted(_UNIT_HASHES, plain), len(_UNIT_HASHES) - 1)
+        template = np.where(after_number & (_UNIT_HASHES[near] == plain), _UNIT, template)
         template = np.where(number, _NUMBER, template)
         stay = ~part
-        self.template, self.value = template[stay], words.hash[stay]
+        self.template, self.value = template[stay], plain[stay]
         self.row_at = np.concatenate(([0], np.cumsum(stay)))[words.row_at]
+        self.plain, self.plain_at = plain, words.row_at
         self.is_slot = np.isin(self.template, [_NUMBER, _UNIT, _NAME])
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the window that begins at each word, and whether it lies within one text and is half words or more."""
-        n = max(0, len(self.template) - WINDOW_WORDS + 1)
-        found = np.zeros(n, np.uint64)
-        for k in range(WINDOW_WORDS if n else 0):
-            found += self.template[k:n + k] * _FACTORS[k]
+        found, inside = _windows(self.template, self.row_at)
         slots = np.concatenate(([0], np.cumsum(self.is_slot)))
-        sound = slots[WINDOW_WORDS:] - slots[:-WINDOW_WORDS] <= WINDOW_WORDS // 2 if n else np.zeros(0, bool)
-        for end in self.row_at[1:-1]:
-            sound[max(0, end - WINDOW_WORDS + 1):end] = False
-        return mix(found), sound
+        return found, inside & (slots[WINDOW_WORDS:] - slots[:-WINDOW_WORDS] <= WINDOW_WORDS // 2) if len(found) else inside
+
+
+class Index:
+    """Places of windows by their hashes: those of keys[k] are at[first[k]:first[k + 1]]."""
+
+    def __init__(self, found: np.ndarray, chosen: np.ndarray):
+        at = np.flatnonzero(chosen)
+        self.at = at[np.argsort(found[at], kind="stable")]
+        self.keys, first = np.unique(found[self.at], return_index=True)
+        self.first = np.append(first, len(at))
+        # most windows of a text are in no item, which their lowest bits tell
+        size = 1 << max(16, len(at).bit_length() + 4)
+        self.low_bits, self.maybe = np.uint64(size - 1), np.zeros(size, bool)
+        self.maybe[self.keys & self.low_bits] = True
+
+    def find(self, found: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the chosen windows have a key, and the number of that key."""
+        place = np.flatnonzero(chosen & self.maybe[found & self.low_bits])
+        key = np.searchsorted(self.keys, found[place])
+        same = self.keys[np.minimum(key, len(self.keys) - 1)] == found[place]
+        return place[same], key[same]
+
+    def places(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All places of the keys given, and for each the position of its key among them."""
+        times = self.first[key + 1] - self.first[key]
+        which = np.repeat(np.arange(len(key)), times)
+        return self.at[np.repeat(self.first[key] - np.cumsum(times) + times, times) + np.arange(len(which))], which
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -86,8 +137,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     """(id, item_id, share, changed): documents that hold a benchmark item, the share of its windows
     found, and how many of its slots have another value in the document.
 
-    An item needs WINDOW_WORDS words at least; shorter ones and null texts match nothing. Repeated
-    rows give equal rows of the result once.
+    An item of fewer than WINDOW_WORDS words must be there as a whole, word for word; an item of one
+    word is therefore held by every document with that word. Null texts and texts without words match
+    nothing. Repeated rows give equal rows of the result once.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -107,36 +159,63 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
 
 def _search(batches: Iterator[pa.RecordBatch], item_ids: np.ndarray, item_texts: list[str], share: float) -> Iterator[pa.RecordBatch]:
     items = Templates(pa.array(item_texts, pa.string()))
-    keys, sound = items.windows()
-    at = np.flatnonzero(sound)
-    at = at[np.argsort(keys[at], kind="stable")]
-    keys = keys[at]
+    by_template = Index(*items.windows())
     owner = np.repeat(np.arange(len(item_ids)), np.diff(items.row_at))
-    total = np.bincount(owner[at], minlength=len(item_ids))
+    total = np.bincount(owner[by_template.at], minlength=len(item_ids))
+    by_words = _plain_indexes(items)
     for batch in slices(batches, "text"):
         texts = Templates(batch.column("text"))
-        found, sound = texts.windows()
-        low = np.searchsorted(keys, found)
-        hit = np.flatnonzero(sound & (keys[np.minimum(low, len(keys) - 1)] == found)) if len(keys) else np.zeros(0, int)
-        times = np.searchsorted(keys, found[hit], "right") - low[hit]
-        place = np.repeat(hit, times)
-        of_item = at[np.repeat(low[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())]
-        row = np.searchsorted(texts.row_at, place, "right") - 1
-        rows = []
+        best = _plain_copies(texts, items, by_words, share)
+        place, key = by_template.find(*texts.windows())
+        of_item, which = by_template.places(key)
+        place = place[which]
         # pairs of text and item with enough windows, then window by window
-        pair = row * len(item_ids) + owner[of_item]
-        for p in np.unique(pair):
-            own = np.flatnonzero(pair == p)
-            item = int(p % len(item_ids))
+        pair = (np.searchsorted(texts.row_at, place, "right") - 1) * len(item_ids) + owner[of_item]
+        order = np.argsort(pair, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1) if len(order) else ():
+            p = int(pair[own[0]])
+            item = p % len(item_ids)
             if len(np.unique(of_item[own])) >= share * total[item]:
                 held, changed = _consistent(texts, items, place[own], of_item[own])
                 if held >= share * total[item]:
-                    rows.append((batch.column("id")[int(p // len(item_ids))].as_py(), int(item_ids[item]), held / total[item], changed))
+                    best[p] = max(best.get(p, (0, 0)), (held / total[item], -changed))
+        rows = [(batch.column("id")[p // len(item_ids)].as_py(), int(item_ids[p % len(item_ids)]), held, -kept) for p, (held, kept) in best.items()]
         ids, which, shares, changed = zip(*rows, strict=True) if rows else ((), (), (), ())
         yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(which, pa.int64()), pa.array(shares, pa.float64()),
                                pa.array(changed, pa.int64())], ["id", "item", "share", "changed"])
 
 
+def _plain_indexes(items: Templates) -> dict[int, Index]:
+    """Plain windows of the items by length: WINDOW_WORDS, or all words of a shorter item."""
+    length = np.minimum(np.diff(items.plain_at), WINDOW_WORDS)
+    of_word = np.repeat(length, np.diff(items.plain_at))
+    indexes = {}
+    for n in np.unique(length[length > 0]).tolist():
+        found, inside = _windows(items.plain, items.plain_at, n)
+        indexes[n] = Index(found, inside & (of_word[:len(found)] == n))
+    return indexes
+
+
+def _plain_copies(texts: Templates, items: Templates, indexes: dict[int, Index], share: float) -> dict[int, tuple[float, int]]:
+    """Share of the plain windows found, and no changed slot, by text and item (text * items + item) that have enough."""
+    n_items = len(items.plain_at) - 1
+    total = np.maximum(np.diff(items.plain_at) - WINDOW_WORDS + 1, 1)
+    best = {}
+    for length, index in indexes.items():
+        place, key = index.find(*_windows(texts.plain, texts.plain_at, length))
+        row_key, times = np.unique((np.searchsorted(texts.plain_at, place, "right") - 1) * len(index.keys) + key, return_counts=True)
+        row, key = np.divmod(row_key, max(1, len(index.keys)))
+        of_item, which = index.places(key)
+        pair = row[which] * n_items + np.searchsorted(items.plain_at, of_item, "right") - 1
+        # a window that an item repeats counts as often as the text has it
+        begins = np.append(True, (np.diff(which) != 0) | (np.diff(pair) != 0))[:len(pair)]
+        repeat = np.arange(len(pair)) - np.maximum.accumulate(np.where(begins, np.arange(len(pair)), 0))
+        pair, windows = np.unique(pair[repeat < times[which]], return_counts=True)
+        held = windows / total[pair % n_items]
+        best |= {p: (h, 0) for p, h in zip(pair.tolist(), held.tolist(), strict=True) if h >= share}
+    return best
+
+
 def _consistent(texts: Templates, items: Templates, place: np.ndarray, of_item: np.ndarray) -> tuple[int, int]:
     """Most windows of one copy of the item whose slots agree, and the slots with another value there.
 

@@ -6,7 +6,7 @@ ITEM = ("Maria has 12 apples and gives 5 km of rope to Peter before she walks ho
 
 def leaks(spark, texts):
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id long, text string, share double")
-    items = spark.createDataFrame([(1, ITEM), (2, "too short to match"), (3, None)], "item_id long, text string")
+    items = spark.createDataFrame([(1, ITEM), (2, "found as a whole"), (3, None)], "item_id long, text string")
     return {(r.doc_id, r.item_id): r.changed for r in benchmark_leaks(docs, items).collect()}
 
 
@@ -14,9 +14,10 @@ def test_finds_copies_and_changed_values_but_not_contradicting_ones(spark):
     changed = ITEM.replace("12", "1,730").replace("Maria", "Ann").replace("km", "miles").replace(" 5 ", " 8.5 ")
     contradicting = ITEM.replace("gives 12 of", "gives 31 of").replace("apples does Maria", "apples does Ann")
     texts = [ITEM, "Some words before. " * 50 + changed + " And words after." * 50, contradicting, None, "",
-             "too short to match", " ".join(reversed(ITEM.split())), ITEM[:60], "x " * 200_000 + ITEM]
+             "It is Found, as a whole!", " ".join(reversed(ITEM.split())), ITEM[:60], "x " * 200_000 + ITEM]
     found = leaks(spark, texts)
-    assert {d for d, _ in found} >= {0, 1, 8} and {d for d, _ in found} <= {0, 1, 2, 8}
+    assert {d for d, i in found if i == 1} >= {0, 1, 8} and {d for d, i in found if i == 1} <= {0, 1, 2, 8}
+    assert {d for d, i in found if i == 2} == {5}
     assert found[0, 1] == 0 and found[1, 1] > 0
 
 
@@ -34,3 +35,14 @@ def test_empty_tables(spark):
     assert benchmark_leaks(none, items).collect() == []
     docs = items.withColumnRenamed("item_id", "doc_id")
     assert benchmark_leaks(docs, spark.createDataFrame([], "item_id long, text string")).collect() == []
+
+
+def test_word_for_word_copies_of_any_item(spark):
+    """Items of numbers, of names, of few words, and copies in lower case."""
+    items = ["12 + 30 = 42; 17 + 5 = 22; 1,000 + 2,500 = 3,500; 8 + 9 = 17", "Present were Anna, Boris, Clara, Dmitri, Elena, Farid, Greta, Hugo and Irina.",
+             "What is the capital of France?", "Der Lehrer gab dem Schüler Äpfel, Öl und Übungen aus dem Buch der Schule.", "...", "0 " * 500]
+    docs = ["Words before. " + t + " Words after." for t in items[:4]] + [t.lower() for t in items[:4]]
+    docs += ["What is the capital of Spain? France is", "12 + 30 = 43", "...", "0 " * 100_000, "0 " * 100]
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.share, r.changed) for r in found} == {(d, d % 4, 1, 0) for d in range(8)} | {(11, 5, 1, 0)}
