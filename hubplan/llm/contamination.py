@@ -10,6 +10,10 @@ are left out. A document holds an item if it has enough of the item's template w
 order, and if the slots agree: where the item repeats a value, the document repeats one too, and
 different values stay different.
 
+Enough is a share of the item, whose parts may stand apart, or one long passage of it. The share is
+taken from the words that the windows cover, so that a changed or inserted word costs no more than
+itself and not all windows around it.
+
 Documents are read once and not shuffled. The benchmark is sent to the tasks in parts of a bounded
 size; a larger benchmark means more parts, each with its own pass over the documents.
 """
@@ -30,8 +34,10 @@ from hubplan.llm.arrow_text import PUNCTUATION, Words, mix, slices
 from hubplan.session import ship_package
 
 WINDOW_WORDS = 8
-#: Share of an item's windows that a document must hold.
+#: Share of an item that a document must hold.
 SHARE = 0.5
+#: Words of a passage that is reported however little of the item it is.
+PASSAGE_WORDS = 50
 PART_CHARS = 16_000_000
 UNITS = ("mm cm m km in ft yd mi miles mile metres meters metre meter kilometres kilometers feet inches mg g kg t lb lbs oz "
          "grams gram kilograms pounds tons ml cl l litres liters gallons s sec seconds second min minutes minute h hr hours "
@@ -134,8 +140,10 @@ class Index:
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     item_col: str = "item_id", item_text_col: str = "text", share: float = SHARE) -> DataFrame:
-    """(id, item_id, share, changed): documents that hold a benchmark item, the share of its windows
-    found, and how many of its slots have another value in the document.
+    """(id, item_id, share, changed): documents that hold a benchmark item or PASSAGE_WORDS words of it in
+    a row, the share of it found, and how many of its slots have another value in the document.
+
+    The share is that of the item's windows if the words found stood in one run.
 
     An item of fewer than WINDOW_WORDS words must be there as a whole, word for word; an item of one
     word is therefore held by every document with that word. Null texts and texts without words match
@@ -161,7 +169,9 @@ def _search(batches: Iterator[pa.RecordBatch], item_ids: np.ndarray, item_texts:
     items = Templates(pa.array(item_texts, pa.string()))
     by_template = Index(*items.windows())
     owner = np.repeat(np.arange(len(item_ids)), np.diff(items.row_at))
-    total = np.bincount(owner[by_template.at], minlength=len(item_ids))
+    total = np.zeros(len(item_ids), int)
+    with_windows, windows, _ = _covered(owner[by_template.at], by_template.at)
+    total[with_windows] = windows
     by_words = _plain_indexes(items)
     for batch in slices(batches, "text"):
         texts = Templates(batch.column("text"))
@@ -171,20 +181,39 @@ def _search(batches: Iterator[pa.RecordBatch], item_ids: np.ndarray, item_texts:
         place = place[which]
         # pairs of text and item with enough windows, then window by window
         pair = (np.searchsorted(texts.row_at, place, "right") - 1) * len(item_ids) + owner[of_item]
+        pairs, windows, passage = _covered(pair, of_item)
+        likely = np.isin(pair, pairs[(windows >= share * total[pairs % len(item_ids)]) | (passage >= PASSAGE_WORDS)])
+        pair, place, of_item = pair[likely], place[likely], of_item[likely]
         order = np.argsort(pair, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1) if len(order) else ():
             p = int(pair[own[0]])
-            item = p % len(item_ids)
-            if len(np.unique(of_item[own])) >= share * total[item]:
-                held, changed = _consistent(texts, items, place[own], of_item[own])
-                if held >= share * total[item]:
-                    best[p] = max(best.get(p, (0, 0)), (held / total[item], -changed))
+            good, changed = _consistent(texts, items, place[own], of_item[own])
+            _, windows, passage = _covered(np.zeros(len(good), int), good)
+            held = float(windows.sum() / total[p % len(item_ids)])
+            if held >= share or passage.max(initial=0) >= PASSAGE_WORDS:
+                best[p] = max(best.get(p, (0, 0)), (held, -changed))
         rows = [(batch.column("id")[p // len(item_ids)].as_py(), int(item_ids[p % len(item_ids)]), held, -kept) for p, (held, kept) in best.items()]
         ids, which, shares, changed = zip(*rows, strict=True) if rows else ((), (), (), ())
         yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(which, pa.int64()), pa.array(shares, pa.float64()),
                                pa.array(changed, pa.int64())], ["id", "item", "share", "changed"])
 
 
+def _covered(pair: np.ndarray, place: np.ndarray, length: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct pair, the windows that its covered words would make in one run, and the words of its longest run."""
+    order = np.lexsort((place, pair))
+    pair, place = pair[order], place[order]
+    fresh = np.append(True, (np.diff(pair) != 0) | (np.diff(place) != 0))[:len(pair)]
+    pair, place = pair[fresh], place[fresh]
+    if not len(pair):
+        return pair, pair, pair
+    first = np.append(True, np.diff(pair) != 0)
+    step = np.where(first, length, np.minimum(np.append(0, np.diff(place)), length))
+    at = np.flatnonzero(first)
+    runs = np.flatnonzero(first | (step > 1))
+    longest = np.maximum.reduceat(np.diff(np.append(runs, len(pair))), np.searchsorted(runs, at))
+    return pair[at], np.add.reduceat(step, at) - length + 1, longest + length - 1
+
+
 def _plain_indexes(items: Templates) -> dict[int, Index]:
     """Plain windows of the items by length: WINDOW_WORDS, or all words of a shorter item."""
     length = np.minimum(np.diff(items.plain_at), WINDOW_WORDS)
@@ -197,7 +226,7 @@ def _plain_indexes(items: Templates) -> dict[int, Index]:
 
 
 def _plain_copies(texts: Templates, items: Templates, indexes: dict[int, Index], share: float) -> dict[int, tuple[float, int]]:
-    """Share of the plain windows found, and no changed slot, by text and item (text * items + item) that have enough."""
+    """Share of the item found in plain words, and no changed slot, by text and item (text * items + item) that have enough."""
     n_items = len(items.plain_at) - 1
     total = np.maximum(np.diff(items.plain_at) - WINDOW_WORDS + 1, 1)
     best = {}
@@ -210,32 +239,48 @@ def _plain_copies(texts: Templates, items: Templates, indexes: dict[int, Index],
         # a window that an item repeats counts as often as the text has it
         begins = np.append(True, (np.diff(which) != 0) | (np.diff(pair) != 0))[:len(pair)]
         repeat = np.arange(len(pair)) - np.maximum.accumulate(np.where(begins, np.arange(len(pair)), 0))
-        pair, windows = np.unique(pair[repeat < times[which]], return_counts=True)
+        there = repeat < times[which]
+        pair, windows, passage = _covered(pair[there], of_item[there], length)
         held = windows / total[pair % n_items]
-        best |= {p: (h, 0) for p, h in zip(pair.tolist(), held.tolist(), strict=True) if h >= share}
+        enough = (held >= share) | (passage >= PASSAGE_WORDS)
+        best |= {p: (h, 0) for p, h in zip(pair[enough].tolist(), held[enough].tolist(), strict=True)}
     return best
 
 
-def _consistent(texts: Templates, items: Templates, place: np.ndarray, of_item: np.ndarray) -> tuple[int, int]:
-    """Most windows of one copy of the item whose slots agree, and the slots with another value there.
+def _consistent(texts: Templates, items: Templates, place: np.ndarray, of_item: np.ndarray) -> tuple[np.ndarray, int]:
+    """Windows of one copy of the item whose slots agree, and the slots with another value there.
 
-    A copy may have words put in or left out, so it is all windows whose shift differs little from a
-    typical one.
+    A copy may have words put in or left out. Its main part is the most windows whose shift differs
+    little from a typical one; parts before and after it, in the item's order, are added if their slots
+    agree with it.
     """
     shift = place - of_item
-    best = (0, 0)
-    for near in np.unique(shift):
-        own = np.flatnonzero(np.abs(shift - near) <= WINDOW_WORDS)
-        if len(np.unique(of_item[own])) <= best[0]:
-            continue
-        theirs, ours, good, changed = {}, {}, set(), set()
-        for p, q in zip(place[own].tolist(), of_item[own].tolist(), strict=True):
+
+    def agreeing(own: np.ndarray, theirs: dict, ours: dict, changed: set) -> list[int]:
+        good = []
+        for i, p, q in zip(own.tolist(), place[own].tolist(), of_item[own].tolist(), strict=True):
             slots = [(int(items.value[q + k]), int(texts.value[p + k]), q + k) for k in range(WINDOW_WORDS) if items.is_slot[q + k]]
             if all(theirs.get(a, b) == b and ours.get(b, a) == a for a, b, _ in slots):
                 for a, b, where in slots:
                     theirs[a], ours[b] = b, a
                     if a != b:
                         changed.add(where)
-                good.add(q)
-        best = max(best, (len(good), len(changed)))
-    return best
+                good.append(i)
+        return good
+
+    main, held, values = [], 0, ({}, {}, set())
+    for near in np.unique(shift):
+        own = np.flatnonzero(np.abs(shift - near) <= WINDOW_WORDS)
+        if len(np.unique(of_item[own])) > held:
+            found = ({}, {}, set())
+            good = agreeing(own, *found)
+            if (n := len(np.unique(of_item[good]))) > held:
+                main, held, values = good, n, found
+    if not main:
+        return of_item[:0], 0
+    before = (place < place[main].min()) & (of_item < of_item[main].min())
+    after = (place > place[main].max()) & (of_item > of_item[main].max())
+    rest = np.flatnonzero(before | after)
+    _, which, windows = np.unique(shift[rest], return_inverse=True, return_counts=True)
+    good = main + agreeing(rest[np.lexsort((place[rest], which, -windows[which]))], *values)
+    return np.unique(of_item[good]), len(values[2])

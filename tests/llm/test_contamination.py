@@ -42,7 +42,21 @@ def test_word_for_word_copies_of_any_item(spark):
     items = ["12 + 30 = 42; 17 + 5 = 22; 1,000 + 2,500 = 3,500; 8 + 9 = 17", "Present were Anna, Boris, Clara, Dmitri, Elena, Farid, Greta, Hugo and Irina.",
              "What is the capital of France?", "Der Lehrer gab dem Schüler Äpfel, Öl und Übungen aus dem Buch der Schule.", "...", "0 " * 500]
     docs = ["Words before. " + t + " Words after." for t in items[:4]] + [t.lower() for t in items[:4]]
-    docs += ["What is the capital of Spain? France is", "12 + 30 = 43", "...", "0 " * 100_000, "0 " * 100]
+    docs += ["What is the capital of Spain? France is", "12 + 30 = 43", "...", "0 " * 100_000, "0 " * 100, "0 " * 40]
     found = benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id, r.share, r.changed) for r in found} == {(d, d % 4, 1, 0) for d in range(8)} | {(11, 5, 1, 0)}
+    assert {(r.doc_id, r.item_id, r.share, r.changed) for r in found} == {(d, d % 4, 1, 0) for d in range(8)} | {(11, 5, 1, 0), (12, 5, 93 / 493, 0)}
+
+
+def test_parts_of_an_item(spark):
+    """Made-up words: a passage of a long item, an item in parts, and one with a word changed, also with other numbers."""
+    long, short = [f"w{i}" for i in range(500)], [f"v{i}" for i in range(20)]
+    valued = "tom had 31 red hens in the yard behind his house while anna kept 47 white geese by the pond near town".split()
+    other = ["58" if w == "31" else "96" if w == "47" else w for w in valued]
+    filler = [f"f{i}" for i in range(30)]
+    docs = [long[150:350], long[150:190], [*short[:10], *filler, *short[10:]], [*short[:10], "changed", *short[11:]], short[:9],
+            [*other[:10], *filler, *other[10:]], [*other[:10], "barn", *other[11:]]]
+    found = benchmark_leaks(spark.createDataFrame([(i, " ".join([*filler, *d, *filler])) for i, d in enumerate(docs)], "doc_id long, text string"),
+                            spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((long, short, valued))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 1), (3, 1), (5, 2), (6, 2)}
+    assert {r.doc_id: r.changed for r in found}[5] == 2
