@@ -1,11 +1,8 @@
-"""Complete-linkage clustering on great-circle distance, one grouped Arrow step per group.
-
-Complete linkage never merges two clusters whose farthest pair exceeds the cut,
-so clusters cut at max_km never cross connected components of the max_km radius
-graph. The hub cut therefore runs per (area, component), while the full tree and
-the cophenetic fit, which need every pair of an area, run per area. Both use the
-nearest-neighbour-chain algorithm (O(n^2) time and memory per group) and refuse
-groups above a size guard instead of exhausting a worker.
+"""Full complete-linkage trees on great-circle distance, one grouped Arrow step per group.
+
+The whole tree and its cophenetic fit need every pair of an area. Both use the nearest-neighbour-chain
+algorithm (O(n^2) time and memory per group) and refuse groups above a size guard instead of exhausting
+a worker. Hubs don't need the tree: see diameter_clusters.
 """
 
 from __future__ import annotations
@@ -75,25 +72,6 @@ def linkage_table(d0: np.ndarray) -> np.ndarray:
     return np.array(out, dtype=float).reshape(-1, 4)
 
 
-def cut_clusters(d0: np.ndarray, max_height: float) -> np.ndarray:
-    """1-based flat cluster ids of the tree cut at max_height (merges with height <= max_height)."""
-    n = len(d0)
-    parent = np.arange(n)
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for sa, sb, h in nn_chain(d0):
-        if h <= max_height:
-            parent[find(sb)] = find(sa)
-    roots = np.array([find(i) for i in range(n)])
-    _, ids = np.unique(roots, return_inverse=True)
-    return ids + 1
-
-
 def cophenetic_corr(d0: np.ndarray):
     """Pearson correlation of pair distance with the height at which the pair first joins."""
     n = len(d0)
@@ -120,22 +98,6 @@ def _guard(n: int, what: str):
         raise ValueError(f"{what}: {n} points exceed the per-group limit of {MAX_GROUP_POINTS}")
 
 
-def group_clusters(pdf: pd.DataFrame, max_km: float, keys: list[str]) -> pd.DataFrame:
-    """Points of one group with their cut cluster (1-based within the group) and cluster diameter."""
-    pdf = pdf.sort_values("id").reset_index(drop=True)
-    _guard(len(pdf), "hub clustering")
-    d0 = distance_matrix(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float))
-    ids = cut_clusters(d0, max_km)
-    diam = np.zeros(len(pdf))
-    for c in np.unique(ids):
-        m = ids == c
-        diam[m] = d0[np.ix_(m, m)].max() if m.sum() > 1 else 0.0
-    out = pdf[keys + ["id"]].copy()
-    out["local_cluster"] = ids.astype("int32")
-    out["diameter_km"] = diam
-    return out
-
-
 def group_tree(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     pdf = pdf.sort_values("id").reset_index(drop=True)
     _guard(len(pdf), "linkage tree")

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubplan.functions.geo import chord_for_km, degree_distance, haversine_km, unit_vector
-from hubplan.session import checkpoint_root
+from hubplan.session import checkpoint_root, stored
 
 _OFFSETS_3D = list(itertools.product((-1, 0, 1), repeat=3))
 _OFFSETS_2D = list(itertools.product((-1, 0, 1), repeat=2))
@@ -29,13 +29,16 @@ def _offsets_col(offsets):
     return F.array(*[F.struct(*[F.lit(v).alias(f"d{i}") for i, v in enumerate(o)]) for o in offsets])
 
 
+def grid_cell(lat: Column, lon: Column, km: float) -> list[Column]:
+    """Cell (cx, cy, cz) of a position; positions within km of each other lie in the same or adjoining cells."""
+    side = chord_for_km(km)
+    return [F.floor(v / side).alias(name) for v, name in zip(unit_vector(lat, lon), ("cx", "cy", "cz"), strict=True)]
+
+
 def radius_pairs(points: DataFrame, max_km: float, id_col: str = "id", by: list[str] | None = None) -> DataFrame:
     """Pairs (id_a < id_b) within max_km great-circle distance, optionally within the same `by` group."""
     by = by or []
-    side = chord_for_km(max_km)
-    x, y, z = unit_vector(F.col("lat"), F.col("lon"))
-    cells = points.select(*by, F.col(id_col).alias("id"), "lat", "lon",
-                          F.floor(x / side).alias("cx"), F.floor(y / side).alias("cy"), F.floor(z / side).alias("cz"))
+    cells = points.select(*by, F.col(id_col).alias("id"), "lat", "lon", *grid_cell(F.col("lat"), F.col("lon"), max_km))
     probe = cells.select(*by, F.col("id").alias("id_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
                          "cx", "cy", "cz", F.explode(_offsets_col(_OFFSETS_3D)).alias("o")).select(
         *by, "id_a", "lat_a", "lon_a",
@@ -51,8 +54,8 @@ def radius_pairs(points: DataFrame, max_km: float, id_col: str = "id", by: list[
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, comp) with comp = smallest id of the connected component.
 
-    nodes: column id. edges: columns id_a, id_b. Isolated nodes are their own component.
-    Rounds go on until no label falls any more.
+    nodes: column id, of any type that has an order. edges: columns id_a, id_b. Isolated nodes are their
+    own component. Rounds go on until no label falls any more.
     """
     checkpoint_root(nodes.sparkSession)
     und = edges.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")).unionByName(
@@ -60,20 +63,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("id").distinct().withColumn("comp", F.col("id"))
     if und.isEmpty():
         return labels
-    labels, before = labels.checkpoint(), None
+    labels = stored(labels)
     while True:
         # one hop: every node takes the smallest label among itself and its neighbours
         hop = und.join(labels, und["src"] == labels["id"]).select(F.col("dst").alias("id"), "comp")
-        near = labels.unionByName(hop).groupBy("id").agg(F.min("comp").alias("comp"))
+        own = labels.withColumn("before", F.col("comp"))
+        near = own.unionByName(hop, allowMissingColumns=True).groupBy("id").agg(
+            F.min("comp").alias("comp"), F.max("before").alias("before"))
         # pointer jumping: a node also takes its label's label
         via = near.select(F.col("id").alias("via"), F.col("comp").alias("via_comp"))
-        labels = near.join(via, near["comp"] == via["via"]).select(
-            "id", F.least("comp", "via_comp").alias("comp")).checkpoint()
-        # labels only fall, so an unchanged sum means that none did
-        total = labels.agg(F.sum(F.col("comp").cast("decimal(38,0)"))).first()[0]
-        if total == before:
+        found = stored(near.join(via, near["comp"] == via["via"]).select(
+            "id", F.least("comp", "via_comp").alias("comp"), "before"))
+        labels = found.select("id", "comp")
+        if found.filter("comp <> before").isEmpty():
             return labels
-        before = total
 
 
 def nearest_in_group(points: DataFrame, by: list[str], id_col: str, cell0: float = 0.002,

@@ -64,6 +64,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df):
+    """Write a DataFrame to a new folder under the checkpoint root and read it back.
+
+    For loops: a checkpointed result keeps the size that its plan was estimated at, and over many
+    rounds of joins such estimates grow into numbers that take planning minutes to multiply. A read
+    table has its true size, so small sides of later joins are broadcast as well.
+    """
+    path = scratch_path(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -90,4 +102,4 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-__all__ = ["local_session", "checkpoint_root", "reliable", "scratch_path", "ship_package"]
+__all__ = ["local_session", "checkpoint_root", "reliable", "stored", "scratch_path", "ship_package"]

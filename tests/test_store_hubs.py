@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 
 from hubplan.functions.geo import haversine_np, travel_radius_km
+from hubplan.operators import diameter_clusters
 from hubplan.operators import linkage as LK
+from hubplan.operators.running import running_total
+from hubplan.operators.spatial import connected_components
 from hubplan.plans import store_hubs as P
 from tests.oracle import duck, rows_equal
 
@@ -69,16 +72,52 @@ def test_linkage_matches_naive(seed):
     lon = 127.0 + rng.random(n) * 0.02
     d = LK.distance_matrix(lat, lon)
     assert np.allclose(sorted(LK.linkage_table(d)[:, 2]), naive_complete(d))
-    ids = LK.cut_clusters(d, 0.834168)
-    got = sorted(sorted(np.flatnonzero(ids == c).tolist()) for c in np.unique(ids))
-    assert got == naive_cut(d, 0.834168)
 
 
-def test_line_case_splits_where_components_would_not():
+@pytest.mark.parametrize("crowded", [128, 4], ids=["one limit", "growing limits"])
+def test_diameter_clusters_match_naive(spark, monkeypatch, crowded):
+    monkeypatch.setattr(diameter_clusters, "CROWDED", crowded)
+    rng = np.random.default_rng(crowded)
     km = 1 / 111.195080  # degrees of latitude per km
-    lat = np.array([0.0, 0.5 * km, 1.1 * km])
-    ids = LK.cut_clusters(LK.distance_matrix(lat, np.zeros(3)), 0.834168)
-    assert ids[0] == ids[1] != ids[2]
+    groups = {"line": (np.array([0.0, 0.5 * km, 1.1 * km]), np.zeros(3)), "one": (np.zeros(1), np.zeros(1)),
+              "stack": (np.full(9, 37.0), np.full(9, 127.0))}
+    for k in range(8):
+        lat, lon = 37.0 + rng.random(40) * 0.02, 127.0 + rng.random(40) * 0.02
+        lat[10:14], lon[10:14] = lat[0], lon[0]  # several stores in one building
+        groups[f"g{k}"] = lat, lon
+    points = spark.createDataFrame([(g, i, float(a), float(b)) for g, (lat, lon) in groups.items()
+                                    for i, (a, b) in enumerate(zip(lat, lon))], "area string, id long, lat double, lon double")
+    found = {}
+    for r in diameter_clusters.diameter_clusters(points.repartition(5), 0.834168, ["area"]).collect():
+        found.setdefault(r.area, {}).setdefault((r.cluster, r.diameter_km), []).append(r.id)
+    for g, (lat, lon) in groups.items():
+        d = LK.distance_matrix(lat, lon)
+        assert sorted(sorted(members) for members in found[g].values()) == naive_cut(d, 0.834168)
+        for (cluster, diameter), members in found[g].items():
+            assert cluster == min(members) and abs(diameter - d[np.ix_(members, members)].max()) < 1e-9
+
+
+def test_diameter_clusters_of_no_points(spark):
+    points = spark.createDataFrame([], "area string, id long, lat double, lon double")
+    assert diameter_clusters.diameter_clusters(points, 0.834168, ["area"]).count() == 0
+
+
+def test_components_of_ids_with_several_fields(spark):
+    node = "struct<area:string,id:long>"
+    nodes = spark.createDataFrame([((a, i),) for a in "xy" for i in range(40)], f"id {node}")
+    links = [((a, i), (a, i + 1)) for a in "xy" for i in range(39) if i != 20]
+    found = connected_components(nodes, spark.createDataFrame(links, f"id_a {node}, id_b {node}")).collect()
+    assert {(tuple(r.id), tuple(r.comp)) for r in found} == {((a, i), (a, 0 if i <= 20 else 21)) for a in "xy" for i in range(40)}
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_running_total(spark, partitions):
+    rows = [(i % 10, i, i * i) for i in range(200)]
+    got = running_total(spark.createDataFrame(rows, "a int, b int, v long").repartition(partitions), ["a", "b"], "v", "before")
+    total, want = 0, {}
+    for a, b, v in sorted(rows):
+        want[b], total = total, total + v
+    assert {r.b: r.before for r in got.collect()} == want
 
 
 def test_hub_laws(spark, sf001):
