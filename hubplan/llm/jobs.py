@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hubplan.llm.contamination import benchmark_leaks
 from hubplan.llm.languages import detect_languages, fit_languages
+from hubplan.llm.likelihood import text_likelihoods
 from hubplan.llm.near_duplicates import near_duplicates
 from hubplan.llm.neighbours import nearest_neighbours
 from hubplan.llm.personal_data import KINDS, personal_data
@@ -99,3 +100,11 @@ def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of documents that a document with a smaller id holds too."""
     return repeated_passages(spark.read.parquet(f"{base}/documents.parquet"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probability of every document by pieces and by words; every seventh is kept from training."""
+    documents = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = text_likelihoods(documents, read_vocabulary(default_model()), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
