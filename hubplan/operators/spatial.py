@@ -14,16 +14,20 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubplan.functions.geo import chord_for_km, degree_distance, haversine_km, unit_vector
+from hubplan.functions.geo import EARTH_RADIUS_KM, chord_for_km, degree_distance, haversine_km, unit_vector
 from hubplan.session import checkpoint_root, stored
 
 _OFFSETS_3D = list(itertools.product((-1, 0, 1), repeat=3))
 _OFFSETS_2D = list(itertools.product((-1, 0, 1), repeat=2))
 
+#: Sides of small cells that fit into the reach of a point.
+CELLS_PER_REACH = 8
+
 
 def _offsets_col(offsets):
     return F.array(*[F.struct(*[F.lit(v).alias(f"d{i}") for i, v in enumerate(o)]) for o in offsets])
@@ -51,6 +55,37 @@ def radius_pairs(points: DataFrame, max_km: float, id_col: str = "id", by: list[
     return j.select(*by, "id_a", "id_b", km.alias("km")).filter(F.col("km") <= max_km)
 
 
+def within_reach(points: DataFrame, targets: DataFrame, max_km: float) -> DataFrame:
+    """(id, in_reach, nearest_id, nearest_km) for each point: how many targets lie within max_km, and the closest one.
+
+    Both have id, lat and lon; ids are unique. Points without a target in reach have 0 and nulls; of equally
+    close targets the smaller id is taken. Targets are put into small cells first. A cell that lies wholly
+    in reach counts by its total, and is opened only if it may hold the closest target.
+    """
+    small = max_km / CELLS_PER_REACH
+    # no two targets of a cell are further apart: a cube's diagonal, as a great-circle distance
+    across = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(3) * chord_for_km(small) / 2)) * (1 + 1e-9)
+    cell = ["sx", "sy", "sz"]
+    placed = targets.select(F.col("id").alias("target"), F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"),
+                            *[c.alias(n) for c, n in zip(grid_cell(F.col("lat"), F.col("lon"), small), cell, strict=True)])
+    cells = placed.groupBy(*cell).agg(F.count("target").alias("n"), F.min(F.struct("to_lat", "to_lon")).alias("one")).select(*cell, "n", "one.*")
+    reach = max_km + across
+    around = cells.select("*", *grid_cell(F.col("to_lat"), F.col("to_lon"), reach))
+    probe = points.select("id", "lat", "lon", *grid_cell(F.col("lat"), F.col("lon"), reach), F.explode(_offsets_col(_OFFSETS_3D)).alias("o")).select(
+        "id", "lat", "lon", *[(F.col(c) + F.col(f"o.d{i}")).alias(c) for i, c in enumerate(("cx", "cy", "cz"))])
+    km = haversine_km(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon"))
+    near = probe.join(around, ["cx", "cy", "cz"]).select("id", "lat", "lon", *cell, "n", km.alias("km")).filter(F.col("km") <= reach)
+    whole = F.col("km") + across <= max_km
+    known = near.groupBy("id").agg(F.sum(F.when(whole, F.col("n")).otherwise(0)).alias("whole_cells"), F.min(F.col("km") + across).alias("bound"))
+    opened = near.join(known.select("id", "bound"), "id").filter(~whole | (F.col("km") - across <= F.col("bound"))).select(
+        "id", "lat", "lon", *cell, whole.alias("whole"))
+    exact = opened.join(placed, cell).select("id", "whole", "target", km.alias("km")).filter(F.col("km") <= max_km)
+    found = exact.groupBy("id").agg(F.count_if(~F.col("whole")).alias("single"), F.min(F.struct("km", "target")).alias("nearest"))
+    return points.select("id").join(known, "id", "left").join(found, "id", "left").select(
+        "id", (F.coalesce("whole_cells", F.lit(0)) + F.coalesce("single", F.lit(0))).cast("long").alias("in_reach"),
+        F.col("nearest.target").alias("nearest_id"), F.col("nearest.km").alias("nearest_km"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, comp) with comp = smallest id of the connected component.
 

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hubplan.plans.stores import GEOCODE_RESPONSE_PARSE_SQL
 from hubplan.session import scratch_path
 from hubplan.sources.tables import read_table, table_path
+from hubplan.streaming import coordinates as SC
 from hubplan.streaming import demand as SD
 from hubplan.streaming import directory as SDIR
 from hubplan.streaming import merge as SM
@@ -52,6 +54,13 @@ def streaming_store_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     return SDIR.run(spark, table_path(base_dir, "listing_pages"), table_path(base_dir, "store_details"), root)
 
 
+def streaming_coord_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The coordinate cache after all geocoding answers have come in as a stream."""
+    root = scratch_path(spark, "streaming-coordinates")
+    SC.coordinate_stream(spark, read_table(spark, base_dir, "coord_cache"), table_path(base_dir, "geocode_responses"), root)
+    return SC.current_coordinates(spark, root)
+
+
 STREAMING_HOURLY_DEMAND_SQL = """
 WITH feed AS (SELECT DISTINCT * FROM order_counts WHERE hour BETWEEN 0 AND 23),
 ok AS (SELECT * FROM feed
@@ -96,3 +105,14 @@ FROM totals t JOIN wx w ON t.district = w.district AND t.order_date = w.obs_date
 
 
 STREAMING_DEMAND_DATASET_SQL = _demand_from(STREAMING_HOURLY_DEMAND_SQL)
+
+STREAMING_COORD_CACHE_SQL = f"""
+WITH answers AS (SELECT query AS clean_address, lat, lon, fetched_at AS updated_at FROM ({GEOCODE_RESPONSE_PARSE_SQL})
+                 WHERE lat IS NOT NULL AND lon IS NOT NULL
+                 QUALIFY ROW_NUMBER() OVER (PARTITION BY query ORDER BY fetched_at DESC, lat DESC, lon DESC) = 1)
+SELECT clean_address, lat, lon, updated_at, 'service' AS source FROM answers a
+WHERE NOT EXISTS (FROM coord_cache c WHERE c.clean_address = a.clean_address AND c.cached_at >= a.updated_at)
+UNION ALL
+SELECT clean_address, lat, lon, cached_at, 'cache' FROM coord_cache c
+WHERE NOT EXISTS (FROM answers a WHERE c.clean_address = a.clean_address AND c.cached_at < a.updated_at)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hubplan.plans import streaming_jobs as P
 from hubplan.plans.stores import store_directory_build
 from hubplan.sources.tables import read_table
+from hubplan.streaming import coordinates as SC
 from hubplan.streaming import demand as SD
 from hubplan.streaming import directory as SDIR
 from hubplan.streaming import merge as SM
@@ -106,3 +107,18 @@ def test_stream_reads_a_file_and_a_folder_of_parts_alike(spark, sf0001, tmp_path
             availableNow=True).start(f"{tmp_path}/out{n}").awaitTermination()
         counts.append(spark.read.parquet(f"{tmp_path}/out{n}").count())
     assert counts[0] == counts[1] > 0
+
+
+def test_coordinate_stream_in_any_order_of_files_and_after_a_restart(spark, data_root, tmp_path):
+    odd = f"{data_root}/odd"
+    answers = read_table(spark, odd, "geocode_responses").withColumn("part", F.ntile(4).over(Window.orderBy("fetched_at")))
+    landing, root, cache = f"{tmp_path}/landing", f"{tmp_path}/state", read_table(spark, odd, "coord_cache")
+    for parts in ([4, 1], [3, 2, 1]):  # the last quarter comes first, the first one comes twice
+        for part in parts:
+            answers.filter(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(landing)
+        SC.coordinate_stream(spark, cache, landing, root, max_files=1)
+    assert rows_equal(SC.current_coordinates(spark, root), duck(odd), P.STREAMING_COORD_CACHE_SQL) > 0
+
+
+def test_coordinate_stream_matches_duckdb(spark, sf0001):
+    assert rows_equal(P.streaming_coord_cache(spark, sf0001), duck(sf0001), P.STREAMING_COORD_CACHE_SQL) > 0
