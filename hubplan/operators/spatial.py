@@ -3,8 +3,8 @@
 * Radius pairs: points are bucketed on 3-D unit vectors with cell side equal to the
   chord of the radius, so every pair within the radius lies in neighbouring cells;
   an equi-join on cell ids replaces the theta join (no pole or antimeridian cases).
-* Nearest neighbour within a group: a grid search in levels. At level L the cell is
-  c0*2^L; a point is settled once its best candidate in the 3x3 block is within the
+* Nearest neighbour within a group: a grid search in levels. The first cells are so small
+  that none is crowded; at level L they are 2^L times as wide; a point is settled once its best candidate in the 3x3 block is within the
   cell size (nothing outside the block can be nearer) or the cell covers the group's
   whole extent. Only unsettled points go on to the next, coarser level.
 * Connected components: minimum-label propagation with pointer jumping, one shuffle
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from hubplan.session import checkpoint_root, stored
 _OFFSETS_3D = list(itertools.product((-1, 0, 1), repeat=3))
 _OFFSETS_2D = list(itertools.product((-1, 0, 1), repeat=2))
 
+#: Places in the fullest cell of the first, finest grid.
+CROWDED = 128
 #: Sides of small cells that fit into the reach of a point.
 CELLS_PER_REACH = 8
 
@@ -114,47 +117,77 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels
 
 
+def reach_components(points: DataFrame, max_km: float) -> DataFrame:
+    """(id, component, size) for points with id, lat, lon, linked if within max_km; component is its smallest id.
+
+    All points of a cell whose diagonal is within max_km are linked, so cells are connected, not points. Two
+    cells are linked if small cells within them are surely close enough. Where that leaves it open, points
+    are compared, but only between cells that nothing else connects.
+    """
+    whole, parts = max_km / math.sqrt(3) * (1 - 1e-9), 4
+    # chords are shorter than arcs, so the diagonal is checked on the sphere
+    across = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(3) * chord_for_km(whole / parts) / 2)) * (1 + 1e-9)
+    if 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(3) * chord_for_km(whole) / 2)) > max_km:
+        raise ValueError("max_km is too large for cells of a sphere")
+    axes = ("cx", "cy", "cz")
+    small = [F.floor(v / (chord_for_km(whole) / parts)).alias(n) for v, n in zip(unit_vector(F.col("lat"), F.col("lon")), axes, strict=True)]
+    placed = stored(points.select("id", "lat", "lon", F.struct(*small).alias("part")))
+    cell = lambda part: F.struct(*[F.floor(F.col(f"{part}.{n}") / parts).alias(n) for n in axes])
+    one_each = placed.groupBy("part").agg(F.min(F.struct("lat", "lon")).alias("p")).select(F.col("part").alias("id"), "p.*")
+    near = stored(radius_pairs(one_each, max_km + 2 * across).select("id_a", "id_b", "km", cell("id_a").alias("a"), cell("id_b").alias("b")).filter("a <> b"))
+    sure = F.col("km") + 2 * across <= max_km
+    cells = placed.select(cell("part").alias("id")).distinct()
+    first = stored(connected_components(cells, near.filter(sure).select(F.col("a").alias("id_a"), F.col("b").alias("id_b")).distinct()))
+    of = lambda end: first.select(F.col("id").alias(end), F.col("comp").alias(f"comp_{end}"))
+    side = lambda end: placed.select(F.col("part").alias(f"id_{end}"), F.col("lat").alias(f"lat_{end}"), F.col("lon").alias(f"lon_{end}"))
+    opened = near.filter(~sure).join(of("a"), "a").join(of("b"), "b").filter("comp_a <> comp_b").select("id_a", "id_b", "comp_a", "comp_b")
+    km = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
+    links = opened.join(side("a"), "id_a").join(side("b"), "id_b").filter(km <= max_km).select(F.col("comp_a").alias("id_a"), F.col("comp_b").alias("id_b")).distinct()
+    joined = connected_components(first.select(F.col("comp").alias("id")), links).withColumnRenamed("comp", "last")
+    cell_of = first.join(joined, first["comp"] == joined["id"]).select(first["id"].alias("cell"), "last")
+    found = stored(placed.select("id", cell("part").alias("cell")).join(cell_of, "cell").select("id", "last"))
+    named = found.groupBy("last").agg(F.min("id").alias("component"), F.count("id").alias("size"))
+    return found.join(named, "last").select("id", "component", "size")
+
+
 def nearest_in_group(points: DataFrame, by: list[str], id_col: str, cell0: float = 0.002,
-                     max_levels: int = 40) -> DataFrame:
+                     max_levels: int = 60) -> DataFrame:
     """(by..., id, nn) with nn the smallest Euclidean degree distance to another point of the group.
 
-    Points alone in their group get null.
+    Points alone in their group get null. Points at one position count as one place, and the first cells are
+    so small that none holds more than CROWDED places.
     """
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    pts = points.select(*by, F.col(id_col).alias("id"), "lat", "lon")
-    ext = pts.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.greatest(F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon")).alias("extent"))
-    pts = pts.join(ext, by).checkpoint()
-    alone = pts.filter(F.col("n") == 1).select(*by, "id", F.lit(None).cast("double").alias("nn"))
-    todo = pts.filter(F.col("n") > 1).select(*by, "id", "lat", "lon", "extent")
-    done = []
+    pts = stored(points.select(*by, F.col(id_col).alias("id"), "lat", "lon"))
+    merged = pts.groupBy(*by, "lat", "lon").agg(F.min("id").alias("id"), F.count("id").alias("n"))
+    ext = merged.groupBy(*by).agg(
+        F.count("id").alias("places"), F.greatest(F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon")).alias("extent"))
+    places = stored(merged.join(ext, by))
+    cell = lambda c: [F.floor(F.col("lat") / c).alias("gx"), F.floor(F.col("lon") / c).alias("gy")]
+    for _ in range(30):
+        if (places.groupBy(*by, *cell(cell0)).count().agg(F.max("count")).first()[0] or 0) <= CROWDED:
+            break
+        cell0 /= 2
+    others = places.filter("places > 1")
+    todo = others.filter("n = 1").select(*by, "id", "lat", "lon", "extent")
+    done = [places.filter("n > 1 OR places = 1").select(*by, "id", F.when(F.col("n") > 1, 0.0).alias("nn"))]
     for level in range(max_levels):
         c = cell0 * (2 ** level)
-        grid = pts.filter(F.col("n") > 1).select(*by, F.col("id").alias("id_b"), F.col("lat").alias("lat_b"),
-                                                   F.col("lon").alias("lon_b"),
-                                                   F.floor(F.col("lat") / c).alias("gx"),
-                                                   F.floor(F.col("lon") / c).alias("gy"))
-        probe = todo.select(*by, "id", "lat", "lon", "extent", F.explode(_offsets_col(_OFFSETS_2D)).alias("o")).select(
-            *by, "id", "lat", "lon", "extent",
-            (F.floor(F.col("lat") / c) + F.col("o.d0")).alias("gx"),
-            (F.floor(F.col("lon") / c) + F.col("o.d1")).alias("gy"))
+        grid = others.select(*by, F.col("id").alias("id_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), *cell(c))
+        probe = todo.select("*", F.explode(_offsets_col(_OFFSETS_2D)).alias("o"), *cell(c)).withColumn(
+            "gx", F.col("gx") + F.col("o.d0")).withColumn("gy", F.col("gy") + F.col("o.d1"))
         cand = probe.join(grid, by + ["gx", "gy"]).filter(F.col("id") != F.col("id_b"))
-        best = cand.groupBy(*by, "id").agg(
-            F.min(degree_distance(F.col("lat"), F.col("lon"), F.col("lat_b"), F.col("lon_b"))).alias("nn"),
-            F.first("extent").alias("extent"))
-        settled = best.filter((F.col("nn") <= c) | (F.lit(c) >= F.col("extent"))).select(*by, "id", "nn").checkpoint()
-        done.append(settled)
-        todo = todo.join(settled.select(*by, "id"), by + ["id"], "left_anti").checkpoint()
+        best = cand.groupBy(*by, "id").agg(F.min(degree_distance(F.col("lat"), F.col("lon"), F.col("lat_b"), F.col("lon_b"))).alias("nn"))
+        settled = (F.col("nn") <= c) | (F.col("nn").isNotNull() & (F.lit(c) >= F.col("extent")))
+        seen = stored(todo.join(best, by + ["id"], "left").withColumn("settled", F.coalesce(settled, F.lit(False))))
+        done.append(seen.filter("settled").select(*by, "id", "nn"))
+        todo = seen.filter("NOT settled").drop("nn", "settled")
         if todo.isEmpty():
             break
     else:
         raise RuntimeError("nearest-neighbour search did not settle every point")
-    out = alone
-    for d in done:
-        out = out.unionByName(d)
-    return out
+    found = reduce(DataFrame.unionByName, done).withColumnRenamed("id", "place")
+    placed = merged.select(*by, "lat", "lon", F.col("id").alias("place")).join(found, by + ["place"])
+    return pts.join(placed, by + ["lat", "lon"]).select(*by, "id", "nn")
 
 
 def isolation(nn: DataFrame, by: list[str], pct: float = 0.9, floor: float = 0.0015, min_points: int = 3) -> DataFrame:

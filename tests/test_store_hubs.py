@@ -11,7 +11,7 @@ from hubplan.functions.geo import haversine_np, travel_radius_km
 from hubplan.operators import diameter_clusters
 from hubplan.operators import linkage as LK
 from hubplan.operators.running import running_total
-from hubplan.operators.spatial import connected_components
+from hubplan.operators.spatial import connected_components, radius_pairs, reach_components
 from hubplan.plans import store_hubs as P
 from tests.oracle import duck, rows_equal
 
@@ -102,6 +102,19 @@ def test_diameter_clusters_of_no_points(spark):
     assert diameter_clusters.diameter_clusters(points, 0.834168, ["area"]).count() == 0
 
 
+def test_crowded_stores_connect_like_single_pairs(spark):
+    """Dense districts with gaps near the limit, so that some are joined by a few close pairs only."""
+    rng = np.random.default_rng(8)
+    km = 1 / 111.195080
+    rows = [(float(37 + (y * 1.25 + rng.random() * 0.5) * km), float(127 + (x * 1.7 + rng.random() * 0.5) * km)) for x in range(4) for y in range(4) for _ in range(60)]
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(rows)], "id long, lat double, lon double")
+    edges = radius_pairs(points, 0.834168)
+    want = {r.id: r.comp for r in connected_components(points.select("id"), edges).collect()}
+    found = reach_components(points, 0.834168).collect()
+    assert {r.id: r.component for r in found} == want and 1 < len(set(want.values())) < 16
+    assert all(r.size == list(want.values()).count(r.component) for r in found)
+
+
 def test_components_of_ids_with_several_fields(spark):
     node = "struct<area:string,id:long>"
     nodes = spark.createDataFrame([((a, i),) for a in "xy" for i in range(40)], f"id {node}")
