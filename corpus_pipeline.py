@@ -2,6 +2,9 @@
 
 Run all stages with `run(spark, folder)`, where the folder holds the tables documents, labels and
 benchmark; the result is the encoded corpus.
+
+Null and empty texts pass every stage. Near-duplicates and documents with benchmark items are dropped by
+doc_id: all rows of such an id go, and rows without one stay. Further columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -17,30 +20,43 @@ from hubplan.llm.toxicity import fit_toxicity, toxicity_scores
 from hubplan.session import scratch_path
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """The name, lengthened until no column has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def _all(docs: DataFrame) -> list:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents more likely clean than toxic."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity_scores(docs, model, score_col="toxicity").filter("toxicity < 0.5").drop("toxicity")
+    score = _unused(docs, "toxicity")
+    return toxicity_scores(docs, model, score_col=score).filter(F.col(score) < 0.5).select(_all(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id."""
     others = near_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select(_all(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(_all(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the kind of each piece of personal data in its place; n_chars follows the new text."""
-    found = personal_data(docs, spans_col="found", strict_col="strict_found")
-    text = found.withColumn("text", redacted(F.col("text"), F.col("found")))
-    changed = F.when(F.size("found") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return text.withColumn("n_chars", changed).select(docs.columns)
+    spans = _unused(docs, "found")
+    found = personal_data(docs, spans_col=spans, strict_col=_unused(docs, "strict"))
+    text = found.withColumn("text", redacted(F.col("text"), F.col(spans)))
+    changed = F.when(F.size(spans) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return text.withColumn("n_chars", changed).select(_all(docs))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

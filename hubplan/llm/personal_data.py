@@ -72,7 +72,7 @@ def personal_data(documents: DataFrame, text_col: str = "text", strict_col: str
     accepted = _accepted(_proposed(documents.select(F.col(text_col).alias("text"))).select("found.*"))
     plain = "transform({}, s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end))"
     both = f"concat(found.strict, filter(found.loose, s -> {accepted}))"
-    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(text_col).alias("text"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.col(text_col).alias("text"))
     spans = _proposed(rows).select("row", F.expr(plain.format("found.strict")).alias("strict"), F.expr(plain.format(both)).alias("spans"))
     ordered = F.concat(*[F.expr(f"array_sort(filter(spans, s -> s.kind = '{k}'))") for k in KINDS])
     return spans.select(*[F.col(f"row.{c}") for c in kept], F.col("strict").alias(strict_col), ordered.alias(spans_col))
