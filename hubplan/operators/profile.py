@@ -118,7 +118,7 @@ def approx_quantiles(ds: DataFrame, col: str = "orders", levels=(0.25, 0.5, 0.75
 
 
 def missing_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: type, row count, nulls (NaN counts as null) and null percentage."""
+    """Per column: type, row count, nulls (NaN counts as null) and null percentage, null for an empty table."""
     checks = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
@@ -133,7 +133,7 @@ def missing_profile(df: DataFrame, table_name: str) -> DataFrame:
     return agg.select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("rows"),
                       F.inline(entries)).select(
         "table_name", "column_name", "data_type", "rows", "nulls",
-        (100.0 * F.col("nulls") / F.col("rows")).alias("null_pct"))
+        F.try_divide(100.0 * F.col("nulls"), F.col("rows")).alias("null_pct"))
 
 
 def household_stats(df: DataFrame, col: str = "households") -> DataFrame:

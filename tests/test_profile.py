@@ -74,3 +74,8 @@ def test_histogram_closed_last_bin_and_constant(spark):
     const = spark.createDataFrame([(7,), (7,)], "households int")
     rows = {r.bin: r for r in PR.histogram(const, bins=3).collect()}
     assert rows[1]["count"] == 2 and rows[2]["count"] == 0 and rows[2].lo == rows[2].hi == 7.0
+
+
+def test_missing_profile_of_an_empty_table(spark):
+    from hubplan.operators.profile import missing_profile
+    assert [(r.rows, r.nulls, r.null_pct) for r in missing_profile(spark.createDataFrame([], "a int"), "t").collect()] == [(0, 0, None)]
