@@ -98,3 +98,17 @@ def test_tree_comparison_laws(spark, sf001):
     assert trees["gradient_boosting"].r2 > base["linear"].r2
     assert abs(trees["regularized_boosting"].r2 - trees["gradient_boosting"].r2) <= 0.05
     assert trees["random_forest"].r2 > trees["decision_tree"].r2 - 0.02
+
+
+def test_backtest_sees_no_later_rows(spark, sf0001):
+    """With a single tree for speed: the last month's rows change nothing in the months before."""
+    from pyspark.sql import functions as F
+    data = P.base_model_data(spark, sf0001)
+    names = {"mean": "mean", "tree": "decision_tree"}
+    found = {r.month: r for r in M.backtest(data, names).collect()}
+    last = max(found)
+    fewer = {r.month: r for r in M.backtest(data.filter(F.trunc("order_date", "month") < F.lit(last)), names).collect()}
+    assert len(found) == 5 and fewer == {m: r for m, r in found.items() if m != last}
+    first = found[min(found)]
+    assert first.train_rows == data.filter(F.col("order_date") < F.lit(first.month)).count()
+    assert all(r.mean_r2 <= 0 for r in found.values()) and sum(r.test_rows for r in found.values()) + first.train_rows == data.count()
