@@ -24,7 +24,7 @@ from hubplan.operators.spatial import grid_cell, radius_pairs
 from hubplan.session import stored
 
 #: Places in the fullest grid cell at the first limit.
-CROWDED = 128
+CROWDED = 32
 MAX_HALVINGS = 30
 #: Directions in which a cluster's outermost places are looked for.
 DIRECTIONS = 16
