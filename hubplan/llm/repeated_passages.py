@@ -1,16 +1,19 @@
 """Passages that repeat across documents, found by MinHash banding of short paragraphs.
 
-Copied passages begin and end inside lines, so paragraphs are not cut at line ends. One begins at each
-anchor: a word whose hash is the smallest among some ANCHOR_WORDS neighbours. It has PARAGRAPH_WORDS
-words. Wherever a passage of ANCHOR_WORDS + PARAGRAPH_WORDS - 1 = 50 words stands, it holds the same
-anchors and therefore an identical paragraph.
-
-Paragraphs are posted under two bands: one for their whole content, which no copy can miss, and one
-MinHash value, which an edited copy at a similarity of 0.75 shares with a chance of 75 % for each of the
-paragraphs that a passage holds. In each band all paragraphs with a value are compared with the first
-one: as many comparisons as paragraphs, however common a passage is. Paragraphs that differ are
-compared exactly, on sets of five-word shingles. Connected paragraphs form a cluster, of which those in
-the first document stay and the others are passages to remove.
+Copied passages begin and end inside lines, so every run of PARAGRAPH_WORDS words is a paragraph. Its band
+is the smallest hash among its runs of BAND_WORDS words. Neighbouring paragraphs mostly share that run,
+so it is posted once for all of them. The lengths are tuned for recall: any PARAGRAPH_WORDS words in a row
+that two texts share give a common band. A changed word leaves such a row in nearly every passage of 40
+or more words that is still 75 % alike.
+
+* join: each band is joined with the first document that holds it, so a passage costs as many rows as it
+  has copies, however common it is. Other documents lose nothing by that: the words of a band are the same
+  in all of them, and the bands of a shared row leave no word between them;
+* extend: bands that overlap at one shift form a run of equal words, which is extended word by word, and
+  past a few changed words to the next equal ones;
+* verify: runs with few changed words between them form one passage if their sets of five-word shingles
+  are similar enough, and count singly if not;
+* cluster: passages that are connected by copies, edited ones included, form a component.
 """
 
 from __future__ import annotations
@@ -19,121 +22,174 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubplan.llm.arrow_text import SHINGLE_WORDS, Words, mix, slices
 from hubplan.operators.spatial import connected_components
 from hubplan.session import reliable, ship_package
 
-ANCHOR_WORDS = 35
-PARAGRAPH_WORDS = 16
-#: Paragraphs less than this far apart, about as far as neighbouring anchors can be, belong to one passage.
-JOINED_BYTES = 200
-#: A paragraph's place is its first byte in the text and, in the lowest bits, its length.
-LENGTH_BITS = 24
-_SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
+BAND_WORDS = 12
+PARAGRAPH_WORDS = 23
+#: Bands that begin in one paragraph, and so the furthest that neighbouring bands of a text are apart.
+_BANDS = PARAGRAPH_WORDS - BAND_WORDS + 1
+#: Words looked at beyond each end of a run.
+REACH_WORDS = 29
+#: Runs of equal words this many words apart or less, in both texts, are compared as one edited passage.
+EDITED_WORDS = 8
 
+_FACTORS = mix(np.arange(401, 401 + BAND_WORDS, dtype=np.uint64)) | np.uint64(1)
 
-def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.75) -> DataFrame:
-    """(id, start, end, first_id): passages that an earlier document holds too, by bytes of the UTF-8 text.
 
-    Earlier means a smaller id. Repeated paragraphs less than JOINED_BYTES apart are joined into one
-    passage, and first_id is the smallest id that holds any part of it. Repeats within one document are
-    left alone, as are texts of fewer than PARAGRAPH_WORDS words and null texts. Rows that repeat an id
-    count as one document.
+def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.75,
+                      least_words: int = 30) -> DataFrame:
+    """(id, start, end, first_id): passages that earlier documents hold too, by bytes of the UTF-8 text.
+
+    Earlier means a smaller id. A passage has least_words words or more; parts of it may come from
+    different documents. first_id is the smallest id among the documents connected with it by copies.
+    Repeats within one document are left alone, as are shorter and null texts and rows without an id.
+    Rows that repeat an id count as one document. Other columns are not read.
     """
     ship_package(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL AND text IS NOT NULL")
-    posted = texts.mapInArrow(_post, "band long, id long, place long")
-    first = posted.groupBy("band").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last")).filter("first.id < last")
-    # bands for whole contents are odd
-    pairs = reliable(posted.join(first, "band").filter("id <> first.id").groupBy(
-        "id", "place", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place")).agg(F.max(F.col("band").bitwiseAND(1)).alias("equal")))
-    node = lambda a, b: F.xxhash64(a, b)
-    copies = pairs.filter("equal = 1").select("id", "place", node("first_id", "first_place").alias("node"), "first_id")
-    edited = _similar(texts, pairs.filter("equal = 0").drop("equal"), similarity)
-    # links between edited copies hold for the paragraphs that these are copies of
-    of_copy = copies.select(node("id", "place").alias("copy"), "node", "first_id")
-    ends = edited.select(F.monotonically_increasing_id().alias("link"), F.explode(F.array(
-        F.struct("id", "place"), F.struct(F.col("first_id").alias("id"), F.col("first_place").alias("place")))).alias("p")).select("link", "p.*")
-    ends = reliable(ends.withColumn("copy", node("id", "place")).join(of_copy, "copy", "left").select(
-        "link", "id", "place", F.coalesce("node", "copy").alias("node"), F.coalesce("first_id", "id").alias("first_id")))
-    links = ends.groupBy("link").agg(F.min("node").alias("id_a"), F.max("node").alias("id_b")).filter("id_a <> id_b")
-    parts = connected_components(ends.select(F.col("node").alias("id")), links).select(F.col("id").alias("node"), "comp")
-    clusters = ends.select("node", "first_id").distinct().join(parts, "node")
-    earliest = clusters.join(clusters.groupBy("comp").agg(F.min("first_id").alias("earliest")), "comp").select("node", "earliest").distinct()
-    later = copies.unionByName(ends.drop("link")).distinct().join(earliest, "node", "left").withColumn(
-        "first_id", F.least("first_id", "earliest")).filter("id > first_id")
-    # passages are joined within each document
-    spans = later.select("id", "first_id", F.shiftright("place", LENGTH_BITS).alias("start"), F.col("place").bitwiseAND((1 << LENGTH_BITS) - 1).alias("bytes"))
-    before = Window.partitionBy("id").orderBy("start")
-    gap = F.coalesce(F.col("start") - F.lag(F.col("start") + F.col("bytes")).over(before) > JOINED_BYTES, F.lit(True))
-    return spans.withColumn("gap", gap.cast("int")).withColumn("passage", F.sum("gap").over(before)).groupBy("id", "passage").agg(
-        F.min("start").alias("start"), F.max(F.col("start") + F.col("bytes")).alias("end"), F.min("first_id").alias("first_id")).select(
-        F.col("id").alias(id_col), "start", "end", "first_id")
-
-
-def _similar(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of paragraphs whose sets of shingles are similar enough."""
-    wanted = pairs.select("id", "place").unionByName(pairs.select(F.col("first_id").alias("id"), F.col("first_place").alias("place")))
-    wanted = wanted.groupBy("id").agg(F.collect_set("place").alias("places"))  # no more than a text has
-    cut = reliable(texts.join(wanted, "id").mapInArrow(_cut, "id long, place long, shingles array<long>").dropDuplicates(["id", "place"]))
-    theirs = cut.select(F.col("id").alias("first_id"), F.col("place").alias("first_place"), F.col("shingles").alias("theirs"))
-    common = F.size(F.array_intersect("shingles", "theirs"))
-    return reliable(pairs.join(cut, ["id", "place"]).join(theirs, ["first_id", "first_place"]).filter(
-        common >= similarity * (F.size("shingles") + F.size("theirs") - common)).select("id", "place", "first_id", "first_place"))
-
-
-def anchors(hashes: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash in every run of ANCHOR_WORDS neighbours, the last one of equals."""
-    if len(hashes) < ANCHOR_WORDS:
+    pieces = _pieces(_extended(texts, _runs(texts)), similarity)
+    # parts from different documents make one passage if they touch
+    by_start = Window.partitionBy("id").orderBy("start", "end")
+    begins = F.coalesce(F.col("start") > _furthest("end", by_start), F.lit(True))
+    passage = Window.partitionBy("id", "passage")
+    pieces = reliable(pieces.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(by_start)).withColumn(
+        "from", F.min("start").over(passage)).withColumn("to", F.max("end").over(passage)).filter(F.col("to") - F.col("from") >= least_words))
+    passages = pieces.groupBy("id", "from").agg(F.min("first_byte").alias("start"), F.max("last_byte").alias("end"))
+    return passages.join(_clusters(pieces), ["id", "from"]).select(F.col("id").alias(id_col), "start", "end", "first_id")
+
+
+def _furthest(column: str, window) -> Column:
+    return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _runs(texts: DataFrame) -> DataFrame:
+    """(id, first_id, shift, from, to): words from..to of a text that an earlier one has `shift` words before."""
+    posted = texts.mapInArrow(_post, "band long, id long, place int")
+    # stored, so that the join deals out both sides anew and Spark can split a band with very many copies
+    first = reliable(posted.groupBy("band").agg(F.min("id").alias("first_id"), F.min_by("place", "id").alias("first_place"),
+                                                F.max("id").alias("last")).filter("first_id < last").drop("last"))
+    copied = posted.join(first, "band").filter("id > first_id").select("id", "first_id", "place", (F.col("place") - F.col("first_place")).alias("shift"))
+    key = ["id", "first_id", "shift"]
+    by_place = Window.partitionBy(*key).orderBy("place")
+    begins = F.coalesce(F.col("place") - F.lag("place").over(by_place) > BAND_WORDS, F.lit(True))
+    return reliable(copied.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(by_place)).groupBy(*key, "run").agg(
+        F.min("place").alias("from"), (F.max("place") + BAND_WORDS).alias("to")).drop("run"))
+
+
+def _extended(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs with all equal words before and after them, the next equal words beyond changed ones, and their bytes."""
+    key = ["id", "first_id", "shift", "from", "to"]
+    # an end is a place between two words and a direction: twice the place, plus 1 to look ahead
+    ends = runs.select(*key, F.explode(F.array(F.col("from") * 2, F.col("to") * 2 + 1)).alias("end")).withColumn("first_end", F.col("end") - 2 * F.col("shift"))
+    wanted = ends.select("id", "end").unionByName(ends.select(F.col("first_id").alias("id"), F.col("first_end").alias("end")))
+    wanted = wanted.groupBy("id").agg(F.collect_set("end").alias("ends"))  # no more than a text has
+    around = reliable(texts.join(wanted, "id").mapInArrow(_around, "id long, end int, words array<int>, bytes array<int>").dropDuplicates(["id", "end"]))
+    theirs = around.select(F.col("id").alias("first_id"), F.col("end").alias("first_end"), F.col("words").alias("theirs"))
+    ahead = F.col("end") % 2 == 1
+    found = ends.join(around, ["id", "end"]).join(theirs, ["first_id", "first_end"]).select(
+        *key, ahead.alias("ahead"), "bytes", F.zip_with("words", "theirs", lambda a, b: a.eqNullSafe(b)).alias("equal"))
+    found = found.withColumn("more", _leading(F.col("equal"), True)).withColumn("rest", F.slice("equal", F.col("more") + 1, REACH_WORDS))
+    found = found.withColumn("changed", _leading(F.col("rest"), False)).withColumn(
+        "next", _leading(F.slice("rest", F.col("changed") + 1, REACH_WORDS), True))
+    near, far = F.col("more") + F.col("changed"), F.col("more") + F.col("changed") + F.col("next")
+    part = lambda *columns: F.struct(*[c.alias(n) for c, n in zip(columns, ("start", "end", "first_byte", "last_byte"), strict=True)])
+    beyond = F.when((F.col("next") >= SHINGLE_WORDS) & (F.col("changed") <= EDITED_WORDS), F.when(
+        F.col("ahead"), part(F.col("to") + near, F.col("to") + far, F.get("bytes", near), F.get("bytes", far))).otherwise(
+        part(F.col("from") - far, F.col("from") - near, F.get("bytes", far), F.get("bytes", near))))
+    at = lambda side, value: F.max(F.when(F.col("ahead") == side, value))
+    byte = F.get("bytes", F.col("more"))
+    run = part(F.col("from") - at(False, F.col("more")), F.col("to") + at(True, F.col("more")), at(False, byte), at(True, byte))
+    return found.groupBy(*key).agg(F.array_compact(F.array(run, at(False, beyond), at(True, beyond))).alias("parts")).select(
+        "id", "first_id", "shift", F.inline("parts"))
+
+
+def _leading(flags: Column, value: bool) -> Column:
+    """How many flags at the beginning of an array have this value."""
+    other = F.array_position(flags, not value)
+    return F.when(other > 0, other - 1).otherwise(F.size(flags)).cast("int")
+
+
+def _pieces(runs: DataFrame, similarity: float) -> DataFrame:
+    """Runs of one pair of documents, joined over edited words where the whole stays similar."""
+    by_start = Window.partitionBy("id", "first_id").orderBy("start", "end", "shift")
+    before = _furthest("end", by_start)
+    begins = F.coalesce((F.col("start") - before > EDITED_WORDS) | (F.abs(F.col("shift") - F.lag("shift").over(by_start)) > EDITED_WORDS), F.lit(True))
+    rest = SHINGLE_WORDS - 1
+    new = F.greatest(F.lit(0), F.col("end") - rest - F.when(F.col("begins") == 1, F.col("start")).otherwise(F.greatest("start", F.col("before") - rest)))
+    chain = Window.partitionBy("id", "first_id", "chain")
+    size = lambda start, end: F.max(end).over(chain) - F.min(start).over(chain) - rest
+    common = F.sum("new").over(chain)
+    both = size(F.col("start"), F.col("end")) + size(F.col("start") - F.col("shift"), F.col("end") - F.col("shift"))
+    chained = runs.withColumn("before", before).withColumn("begins", begins.cast("int")).withColumn("new", new).withColumn(
+        "chain", F.sum("begins").over(by_start)).withColumn("similar", common >= similarity * (both - common))
+    return chained.groupBy("id", "first_id", "chain", F.when(~F.col("similar"), F.struct("start", "shift")).alias("single")).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_byte").alias("first_byte"), F.max("last_byte").alias("last_byte"),
+        F.min(F.col("start") - F.col("shift")).alias("first_start"), F.max(F.col("end") - F.col("shift")).alias("first_end")).drop("chain", "single")
+
+
+def _clusters(pieces: DataFrame) -> DataFrame:
+    """(id, from, first_id): the smallest id in the component of each passage."""
+    # where passages of one document overlap, be they copies or what others copy, they are one node
+    sides = pieces.select("id", "from", "to").unionByName(pieces.select(
+        F.col("first_id").alias("id"), F.col("first_start").alias("from"), F.col("first_end").alias("to")))
+    by_start = Window.partitionBy("id").orderBy("from")
+    places = sides.groupBy("id", "from").agg(F.max("to").alias("to")).withColumn("before", _furthest("to", by_start))
+    begins = F.when(F.col("before").isNull() | (F.col("from") >= F.col("before")), F.col("from"))
+    nodes = reliable(places.select("id", "from", F.struct("id", F.max(begins).over(by_start).alias("at")).alias("node")))
+    theirs = nodes.select(F.col("id").alias("first_id"), F.col("from").alias("first_start"), F.col("node").alias("id_b"))
+    links = pieces.select("id", "from", "first_id", "first_start").distinct().join(nodes.withColumnRenamed("node", "id_a"), ["id", "from"]).join(
+        theirs, ["first_id", "first_start"]).select("id_a", "id_b").distinct()
+    parts = connected_components(nodes.select(F.col("node").alias("id")), reliable(links)).select(F.col("id").alias("node"), F.col("comp.id").alias("first_id"))
+    return nodes.join(parts, "node").select("id", "from", "first_id")
+
+
+def lowest(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Places of the smallest hash in every run of `width` neighbours, the last one of equals."""
+    if len(hashes) < width:
         return np.unique([len(hashes) - 1 - np.argmin(hashes[::-1])]) if len(hashes) else np.zeros(0, int)
-    runs = np.lib.stride_tricks.sliding_window_view(hashes[::-1], ANCHOR_WORDS)
+    runs = np.lib.stride_tricks.sliding_window_view(hashes[::-1], width)
     return np.unique(len(hashes) - 1 - np.arange(len(runs)) - np.argmin(runs, axis=1))
 
 
-def _shingles(words: Words) -> np.ndarray:
-    n = max(0, len(words.hash) - SHINGLE_WORDS + 1)
-    found = np.zeros(n, np.uint64)
-    for k in range(SHINGLE_WORDS if n else 0):
-        found += words.hash[k:n + k] * _FACTORS[k]
-    return mix(found)
-
-
-_FACTORS = mix(np.arange(401, 401 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
-
-
 def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = Words(batch.column("text"))
-        shingles, places, rows = _shingles(words), [], []
-        for row, (a, b) in enumerate(zip(words.row_at[:-1].tolist(), words.row_at[1:].tolist(), strict=True)):
-            if b - a >= PARAGRAPH_WORDS:  # anchors with room for a paragraph after them
-                places.append(a + anchors(words.hash[a:b - PARAGRAPH_WORDS + 1]))
-                rows.append(np.full(len(places[-1]), row))
-        if not places:
-            continue
-        place, row = np.concatenate(places), np.concatenate(rows)
-        own = shingles[place[:, None] + np.arange(_SHINGLES)]
-        content = mix((own * (2 * np.arange(_SHINGLES, dtype=np.uint64) + 1)).sum(axis=1)) | np.uint64(1)
-        lowest = mix(own.min(axis=1)) & ~np.uint64(1)
-        ids = batch.column("id").to_numpy()[row]
-        start, end = words.start[place], words.end[place + PARAGRAPH_WORDS - 1]
-        where = (start - words.offsets[row] << LENGTH_BITS) + end - start
-        for band in (content, lowest):
-            yield pa.record_batch([pa.array(band.view(np.int64)), pa.array(ids), pa.array(where)], ["band", "id", "place"])
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = max(0, len(words.hash) - BAND_WORDS + 1)
+        bands = np.zeros(n, np.uint64)
+        for k in range(BAND_WORDS if n else 0):
+            bands += words.hash[k:n + k] * _FACTORS[k]
+        bands = mix(bands)
+        places = [lowest(bands[a:b - BAND_WORDS + 1], _BANDS) if b - a >= BAND_WORDS else np.zeros(0, int)
+                  for a, b in zip(words.row_at[:-1].tolist(), words.row_at[1:].tolist(), strict=True)]
+        row, place = np.repeat(np.arange(len(places)), [len(p) for p in places]), np.concatenate(places)
+        yield pa.record_batch([pa.array(bands[place + words.row_at[row]].view(np.int64)), batch.column("id").take(pa.array(row)),
+                               pa.array(place, pa.int32())], ["band", "id", "place"])
+
+
+def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each end the hashes of the next words in its direction, and the byte reached with 0, 1, 2, ... of them."""
+    steps = np.arange(REACH_WORDS + 1)
     for batch in slices(batches, "text"):
         words = Words(batch.column("text"))
-        shingles = _shingles(words).view(np.int64)
-        where = batch.column("places").flatten().to_numpy()
-        row = np.repeat(np.arange(batch.num_rows), batch.column("places").value_lengths().to_numpy())
-        place = np.searchsorted(words.start, (where >> LENGTH_BITS) + words.offsets[row])
-        inside = place + PARAGRAPH_WORDS <= words.row_at[1:][row]  # else the place is in another text of this id
-        row, where, place = row[inside], where[inside], place[inside]
-        own = shingles[place[:, None] + np.arange(_SHINGLES)] if len(place) else np.zeros((0, _SHINGLES), np.int64)
-        sets = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * _SHINGLES, pa.int32()), pa.array(own.ravel()))
-        yield pa.record_batch([batch.column("id").take(pa.array(row)), pa.array(where), sets], ["id", "place", "shingles"])
+        ends = batch.column("ends").flatten().to_numpy()
+        row = np.repeat(np.arange(batch.num_rows), batch.column("ends").value_lengths().to_numpy())
+        length = np.diff(words.row_at)[row]
+        inside = np.where(ends & 1, (ends >> 1 > 0) & (ends >> 1 <= length), ends >> 1 < length)  # else the end is in another text of this id
+        ends, row, length = ends[inside], row[inside], length[inside]
+        place, ahead = ends >> 1, (ends & 1).astype(bool)
+        left = np.minimum(np.where(ahead, length - place, place), REACH_WORDS)
+        at = (place + words.row_at[row])[:, None]
+        # word k + 1 in this direction, and the word that is last with k of them
+        has, reached = steps < left[:, None], steps <= left[:, None]
+        following = np.where(ahead[:, None], at + steps, at - 1 - steps)[has]
+        last = np.where(ahead[:, None], at - 1 + steps, at - steps)[reached]
+        forward = np.repeat(ahead, left + 1)
+        byte = np.where(forward, words.end[last], words.start[last]) - np.repeat(words.offsets[row], left + 1)
+        lists = lambda values, sizes: pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values, pa.int32()))
+        yield pa.record_batch([batch.column("id").take(pa.array(row)), pa.array(ends, pa.int32()),
+                               lists((words.hash[following] >> np.uint64(33)).astype(np.int32), left), lists(byte, left + 1)], ["id", "end", "words", "bytes"])
