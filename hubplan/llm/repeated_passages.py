@@ -68,7 +68,10 @@ def _furthest(column: str, window) -> Column:
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    """(id, first_id, shift, from, to): words from..to of a text that an earlier one has `shift` words before."""
+    """(id, first_id, shift, from, to, opens, closes): words from..to of a text that an earlier one has `shift` words before.
+
+    opens and closes tell whether no other run of the text covers or touches the words before and after.
+    """
     posted = texts.mapInArrow(_post, "band long, id long, place int")
     # stored, so that the join deals out both sides anew and Spark can split a band with very many copies
     first = reliable(posted.groupBy("band").agg(F.min("id").alias("first_id"), F.min_by("place", "id").alias("first_place"),
@@ -77,15 +80,24 @@ def _runs(texts: DataFrame) -> DataFrame:
     key = ["id", "first_id", "shift"]
     by_place = Window.partitionBy(*key).orderBy("place")
     begins = F.coalesce(F.col("place") - F.lag("place").over(by_place) > BAND_WORDS, F.lit(True))
-    return reliable(copied.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(by_place)).groupBy(*key, "run").agg(
-        F.min("place").alias("from"), (F.max("place") + BAND_WORDS).alias("to")).drop("run"))
+    runs = copied.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(by_place)).groupBy(*key, "run").agg(
+        F.min("place").alias("from"), (F.max("place") + BAND_WORDS).alias("to")).drop("run")
+    by_start = Window.partitionBy("id").orderBy("from", "to", "first_id", "shift")
+    opens = F.coalesce(F.col("from") > _furthest("to", by_start), F.lit(True))
+    stretch = Window.partitionBy("id", "stretch")
+    return reliable(runs.withColumn("opens", opens).withColumn("stretch", F.sum(F.col("opens").cast("int")).over(by_start)).withColumn(
+        "closes", F.col("to") == F.max("to").over(stretch)).drop("stretch"))
 
 
 def _extended(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The runs with all equal words before and after them, the next equal words beyond changed ones, and their bytes."""
+    """The runs with all equal words before and after them, the next equal words beyond changed ones, and their bytes.
+
+    Only ends that no other run touches are extended; other ends have no bytes.
+    """
     key = ["id", "first_id", "shift", "from", "to"]
     # an end is a place between two words and a direction: twice the place, plus 1 to look ahead
-    ends = runs.select(*key, F.explode(F.array(F.col("from") * 2, F.col("to") * 2 + 1)).alias("end")).withColumn("first_end", F.col("end") - 2 * F.col("shift"))
+    ends = runs.select(*key, F.explode(F.array_compact(F.array(
+        F.when(F.col("opens"), F.col("from") * 2), F.when(F.col("closes"), F.col("to") * 2 + 1)))).alias("end")).withColumn("first_end", F.col("end") - 2 * F.col("shift"))
     wanted = ends.select("id", "end").unionByName(ends.select(F.col("first_id").alias("id"), F.col("first_end").alias("end")))
     wanted = wanted.groupBy("id").agg(F.collect_set("end").alias("ends"))  # no more than a text has
     around = reliable(texts.join(wanted, "id").mapInArrow(_around, "id long, end int, words array<int>, bytes array<int>").dropDuplicates(["id", "end"]))
@@ -103,9 +115,12 @@ def _extended(texts: DataFrame, runs: DataFrame) -> DataFrame:
         part(F.col("from") - far, F.col("from") - near, F.get("bytes", far), F.get("bytes", near))))
     at = lambda side, value: F.max(F.when(F.col("ahead") == side, value))
     byte = F.get("bytes", F.col("more"))
-    run = part(F.col("from") - at(False, F.col("more")), F.col("to") + at(True, F.col("more")), at(False, byte), at(True, byte))
-    return found.groupBy(*key).agg(F.array_compact(F.array(run, at(False, beyond), at(True, beyond))).alias("parts")).select(
+    further = lambda side: F.coalesce(at(side, F.col("more")), F.lit(0))
+    run = part(F.col("from") - further(False), F.col("to") + further(True), at(False, byte), at(True, byte))
+    extended = found.groupBy(*key).agg(F.array_compact(F.array(run, at(False, beyond), at(True, beyond))).alias("parts")).select(
         "id", "first_id", "shift", F.inline("parts"))
+    inner = runs.filter("NOT opens AND NOT closes").select("id", "first_id", "shift", F.col("from").alias("start"), F.col("to").alias("end"))
+    return extended.unionByName(inner, allowMissingColumns=True)
 
 
 def _leading(flags: Column, value: bool) -> Column:
