@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Label for an address without a neighbourhood token ("other area").
 OTHER_AREA = "기타지역"
 
+# Last syllable of a city's name in an address.
+CITY = "시"
+
 # Unicode white space, including the no-break space.
 _WS = r"[\s\u00A0\u2007\u202F\u3000\uFEFF]"
 _WS_RUN = f"(?U){_WS}+"
@@ -41,6 +44,18 @@ def ws_token(col: Column, index: int, default: str = OTHER_AREA) -> Column:
     )
 
 
+def city_district(address: Column) -> tuple[Column, Column]:
+    """District (the first token ending in the word for city, and the next one) and neighbourhood (the token after).
+
+    Both are null if the address lacks one of these tokens.
+    """
+    tokens = ws_tokens(address)
+    city = F.array_position(F.transform(tokens, lambda t: t.endswith(CITY)), True).cast("int")
+    whole = (city > 0) & (F.size(tokens) >= city + 2)
+    at = lambda k: F.try_element_at(tokens, city + k)
+    return F.when(whole, F.concat_ws(" ", F.get(tokens, city - 1), at(1))), F.when(whole, at(2))
+
+
 def html_unescape_all(col: Column) -> Column:
     """Decode every HTML4 entity (named and numeric) JVM-side with commons-text."""
     return F.when(col.isNotNull(), F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubplan.functions.calendar import WEEKDAY_NAMES
+from hubplan.session import reliable
 
 
 def facet_means(ds: DataFrame) -> DataFrame:
@@ -89,6 +90,34 @@ def iqr_surges(ds: DataFrame, col: str = "orders", k: float = 1.5, by: str = "di
         (F.col("surge_rows") / F.col("group_rows")).alias("surge_share"))
 
 
+def district_report(ds: DataFrame) -> DataFrame:
+    """One row per district: missing temperatures, surge fence and rows, weekday means, peak hours and rain effect.
+
+    Rows are first counted by hour, weekday, rain and orders, so that the demand table is read once and
+    all figures follow from the counts.
+    """
+    counts = reliable(ds.groupBy("district", "hour", F.weekday("order_date").alias("day"), F.signum("rain").alias("wet"), "orders").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("temp").isNull() | F.isnan("temp")).alias("temp_missing")))
+
+    def mean(rows=None):
+        pick = lambda c: c if rows is None else F.when(rows, c)
+        return F.try_divide(F.sum(pick(F.col("orders") * F.col("n"))).cast("double"), F.sum(pick(F.col("n"))))
+
+    wet, dry = mean(F.col("wet") > 0), mean(F.col("wet") == 0)
+    quartiles = F.percentile("orders", F.array(F.lit(0.25), F.lit(0.75)), F.col("n"))
+    stats = counts.groupBy("district").agg(
+        F.sum("n").alias("rows"), F.sum("temp_missing").alias("temp_missing"), mean().alias("mean_orders"), quartiles.alias("q"),
+        F.array(*[mean(F.col("day") == d) for d in range(7)]).alias("weekday_means"),
+        F.try_divide(100.0 * (wet - dry), dry).alias("rain_uplift_pct")).withColumn("fence", F.expr("q[1] + 1.5 * (q[1] - q[0])"))
+    surges = counts.join(stats.select("district", "fence"), "district").groupBy("district").agg(
+        F.sum(F.when(F.col("orders") > F.col("fence"), F.col("n")).otherwise(0)).alias("surge_rows"))
+    by_hour = counts.groupBy("district", "hour").agg((-mean()).alias("less"))
+    peaks = by_hour.groupBy("district").agg(  # 24 hours at most
+        F.slice(F.array_sort(F.collect_list(F.struct("less", "hour"))), 1, 3)["hour"].alias("peak_hours"))
+    return stats.join(surges, "district").join(peaks, "district").select(
+        "district", "rows", "temp_missing", "mean_orders", "fence", "surge_rows", "weekday_means", "peak_hours", "rain_uplift_pct")
+
+
 def r2_expr(y, p):
     """1 - SSE/SST on unclipped predictions (null when SST is 0)."""
     sse = F.sum(F.pow(y - p, 2))

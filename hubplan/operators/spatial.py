@@ -58,6 +58,18 @@ def radius_pairs(points: DataFrame, max_km: float, id_col: str = "id", by: list[
     return j.select(*by, "id_a", "id_b", km.alias("km")).filter(F.col("km") <= max_km)
 
 
+def pairs_between(points: DataFrame, targets: DataFrame, max_km: float) -> DataFrame:
+    """(id_a, id_b, km) for each point and target within max_km of each other; both have id, lat and lon."""
+    axes = ["cx", "cy", "cz"]
+    cell = grid_cell(F.col("lat"), F.col("lon"), max_km)
+    probe = points.select("id", "lat", "lon", *cell, F.explode(_offsets_col(_OFFSETS_3D)).alias("o")).select(
+        F.col("id").alias("id_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
+        *[(F.col(c) + F.col(f"o.d{i}")).alias(c) for i, c in enumerate(axes)])
+    placed = targets.select(F.col("id").alias("id_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), *cell)
+    km = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
+    return probe.join(placed, axes).select("id_a", "id_b", km.alias("km")).filter(F.col("km") <= max_km)
+
+
 def within_reach(points: DataFrame, targets: DataFrame, max_km: float) -> DataFrame:
     """(id, in_reach, nearest_id, nearest_km) for each point: how many targets lie within max_km, and the closest one.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hubplan.functions.calendar import shift_year_text
 from hubplan.functions.text import trim_ws
+from hubplan.session import reliable
 
 
 def measure_columns(df: DataFrame, marker: str = "cnt") -> list[str]:
@@ -91,3 +92,35 @@ def project_template(df: DataFrame, growth: DataFrame, measures: list[str] | Non
         d["district"].alias("cty_nm"),
         *[d[c] for c in keep],
         *[round2(d[m] * F.col("growth_ratio")).alias(m) for m in measures])
+
+
+def backtest(df: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """Past years projected from the years before them, beside what was counted.
+
+    A year is tested if its district has rows of the year before, with a total other than zero, and of an
+    earlier one. daily_error_pct compares each place and date, so errors of opposite sign do not cancel out.
+    """
+    measures = measures or measure_columns(df)
+    totals = reliable(yearly_totals(df, measures))
+    tested = totals.select("district", F.col("year").alias("tested"), F.col("total").alias("actual_total"))
+    x = F.col("year").cast("double")
+    lines = tested.join(totals, "district").filter("year < tested").groupBy("district", "tested", "actual_total").agg(
+        F.count("year").cast("int").alias("train_years"), F.regr_slope("total", x).alias("b"), F.regr_intercept("total", x).alias("a"),
+        F.max(F.when(F.col("year") == F.col("tested") - 1, F.col("total"))).alias("previous_total"))
+    lines = reliable(lines.filter("train_years >= 2 AND previous_total <> 0").withColumn(
+        "trend_total", F.col("a") + F.col("b") * F.col("tested").cast("double")))
+    rows = distinct_rows(df)
+    ratio = F.col("trend_total") / F.col("previous_total")
+    place = ["district", "tested", "adm_cd", "etl_ymd"]
+    projected = rows.withColumn("tested", F.col("base_year") + 1).join(lines, ["district", "tested"]).withColumn(
+        "etl_ymd", shift_year_text(F.col("etl_ymd"), F.col("base_year"), F.col("tested"))).select(
+        *place, sum((F.coalesce(round2(F.col(m) * ratio), F.lit(0.0)) for m in measures), F.lit(0.0)).alias("off"))
+    counted = rows.withColumn("tested", F.col("base_year")).join(lines, ["district", "tested"]).select(
+        *place, (-row_total(measures)).alias("off"))
+    daily = projected.unionByName(counted).groupBy(*place).agg(F.abs(F.sum("off")).alias("off")).groupBy(
+        "district", "tested").agg(F.sum("off").alias("off"))
+    pct = lambda error, name: F.try_divide(100.0 * error, F.col("actual_total")).alias(name)
+    return lines.join(daily, ["district", "tested"]).select(
+        "district", F.col("tested").alias("year"), "train_years", "actual_total", "trend_total", "previous_total",
+        pct(F.col("trend_total") - F.col("actual_total"), "trend_error_pct"),
+        pct(F.col("previous_total") - F.col("actual_total"), "previous_error_pct"), pct(F.col("off"), "daily_error_pct"))

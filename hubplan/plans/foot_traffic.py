@@ -29,6 +29,11 @@ def foot_traffic_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return TR.project_template(ft, TR.trend_growth(TR.yearly_totals(ft)))
 
 
+def foot_traffic_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far past forecasts would have been off, per district and year."""
+    return TR.backtest(read_table(spark, base_dir, "foot_traffic"))
+
+
 def foot_traffic_forecast_from_files(spark: SparkSession, files: dict[int, str], target: str, null_text: str = "") -> DataFrame:
     """Next year's foot traffic from one CSV file a year, saved as CSV at target.
 
@@ -100,3 +105,26 @@ FOOT_TRAFFIC_YEARLY_TOTALS_SQL = FOOT_TRAFFIC_YEARLY_TOTALS_SQL.format(d=_D)
 FOOT_TRAFFIC_GROWTH_SQL = FOOT_TRAFFIC_GROWTH_SQL.format(totals=FOOT_TRAFFIC_YEARLY_TOTALS_SQL)
 FOOT_TRAFFIC_FORECAST_SQL = FOOT_TRAFFIC_FORECAST_SQL.format(d=_D, growth=FOOT_TRAFFIC_GROWTH_SQL)
 FOOT_TRAFFIC_YEARLY_SCAN_SQL = FOOT_TRAFFIC_YEARLY_SCAN_SQL.format(trim=_TRIM.format())
+
+_MEASURES = ["mal_cnt", "fml_cnt", "age10_cnt", "age30_cnt", "age50_cnt", "age70_cnt"]
+
+FOOT_TRAFFIC_BACKTEST_SQL = f"""
+WITH {_D}, t AS ({FOOT_TRAFFIC_YEARLY_TOTALS_SQL}),
+l AS (SELECT a.district, a.year, any_value(a.total) AS actual_total, CAST(COUNT(*) AS INTEGER) AS train_years,
+             regr_slope(b.total, b.year) * a.year + regr_intercept(b.total, b.year) AS trend_total,
+             MAX(b.total) FILTER (WHERE b.year = a.year - 1) AS previous_total
+      FROM t a JOIN t b ON a.district = b.district AND b.year < a.year GROUP BY a.district, a.year
+      HAVING COUNT(*) >= 2 AND previous_total <> 0),
+p AS (SELECT l.district, l.year, adm_cd, replace(etl_ymd, CAST(base_year AS VARCHAR), CAST(l.year AS VARCHAR)) AS etl_ymd,
+             SUM({" + ".join(f"COALESCE(round_even({m} * (trend_total / previous_total) * 100, 0) / 100, 0)" for m in _MEASURES)}) AS p
+      FROM d JOIN l ON d.district = l.district AND base_year = l.year - 1 GROUP BY ALL),
+a AS (SELECT l.district, l.year, adm_cd, etl_ymd, SUM({" + ".join(f"COALESCE({m}, 0)" for m in _MEASURES)}) AS a
+      FROM d JOIN l ON d.district = l.district AND base_year = l.year GROUP BY ALL),
+e AS (SELECT district, year, SUM(abs(COALESCE(p, 0) - COALESCE(a, 0))) AS off
+      FROM p FULL JOIN a USING (district, year, adm_cd, etl_ymd) GROUP BY district, year)
+SELECT district, year, train_years, actual_total, trend_total, previous_total,
+       100 * (trend_total - actual_total) / NULLIF(actual_total, 0) AS trend_error_pct,
+       100 * (previous_total - actual_total) / NULLIF(actual_total, 0) AS previous_error_pct,
+       100 * off / NULLIF(actual_total, 0) AS daily_error_pct
+FROM l JOIN e USING (district, year)
+"""

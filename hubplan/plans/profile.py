@@ -59,6 +59,11 @@ def demand_holdout_split(spark: SparkSession, base_dir: str, seed: int = 42) ->
         "order_date", "hour", "province", "district", "split")
 
 
+def district_demand_report(spark: SparkSession, base_dir: str, district: str | None = None) -> DataFrame:
+    """The demand evaluation of one district in one row, or of every district when none is given."""
+    return PR.district_report(demand_dataset(spark, base_dir, district))
+
+
 _DS = f"ds AS ({DEMAND_DATASET_SQL})"
 
 DEMAND_PROFILE_REPORT_SQL = f"""
@@ -190,3 +195,20 @@ def _missing_value_profile_sql() -> str:
 
 MISSING_VALUE_PROFILE_SQL = _missing_value_profile_sql()
 
+DISTRICT_DEMAND_REPORT_SQL = f"""
+WITH {_DS},
+s AS (SELECT district, COUNT(*) AS rows, COUNT(*) FILTER (WHERE temp IS NULL) AS temp_missing, AVG(orders) AS mean_orders,
+             quantile_cont(orders, 0.75) + 1.5 * (quantile_cont(orders, 0.75) - quantile_cont(orders, 0.25)) AS fence,
+             [AVG(orders) FILTER (WHERE isodow(order_date) = 1), AVG(orders) FILTER (WHERE isodow(order_date) = 2),
+              AVG(orders) FILTER (WHERE isodow(order_date) = 3), AVG(orders) FILTER (WHERE isodow(order_date) = 4),
+              AVG(orders) FILTER (WHERE isodow(order_date) = 5), AVG(orders) FILTER (WHERE isodow(order_date) = 6),
+              AVG(orders) FILTER (WHERE isodow(order_date) = 7)] AS weekday_means,
+             AVG(orders) FILTER (WHERE rain > 0) AS wet, AVG(orders) FILTER (WHERE rain = 0) AS dry
+      FROM ds GROUP BY district),
+u AS (SELECT district, COUNT(*) AS surge_rows FROM ds JOIN s USING (district) WHERE orders > fence GROUP BY district),
+h AS (SELECT district, hour, AVG(orders) AS m FROM ds GROUP BY district, hour),
+p AS (SELECT district, list_slice(list(hour ORDER BY m DESC, hour), 1, 3) AS peak_hours FROM h GROUP BY district)
+SELECT district, rows, temp_missing, mean_orders, fence, COALESCE(surge_rows, 0) AS surge_rows, weekday_means, peak_hours,
+       CASE WHEN dry <> 0 THEN 100.0 * (wet - dry) / dry END AS rain_uplift_pct
+FROM s JOIN p USING (district) LEFT JOIN u USING (district)
+"""

@@ -13,6 +13,7 @@ CASES = [
     (P.foot_traffic_yearly_totals, P.FOOT_TRAFFIC_YEARLY_TOTALS_SQL),
     (P.foot_traffic_growth, P.FOOT_TRAFFIC_GROWTH_SQL),
     (P.foot_traffic_forecast, P.FOOT_TRAFFIC_FORECAST_SQL),
+    (P.foot_traffic_backtest, P.FOOT_TRAFFIC_BACKTEST_SQL),
 ]
 
 

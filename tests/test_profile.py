@@ -19,6 +19,7 @@ CASES = [
     (P.demand_feature_table, P.DEMAND_FEATURE_TABLE_SQL),
     (P.demand_holdout_split, P.DEMAND_HOLDOUT_SPLIT_SQL),
     (P.missing_value_profile, P.MISSING_VALUE_PROFILE_SQL),
+    (P.district_demand_report, P.DISTRICT_DEMAND_REPORT_SQL),
 ]
 
 
@@ -27,6 +28,12 @@ def test_matches_duckdb(spark, sf001, job, sql):
     assert rows_equal(job(spark, sf001), duck(sf001), sql) > 0
 
 
+def test_report_of_one_district_is_its_row_of_all(spark, sf0001):
+    rows = P.district_demand_report(spark, sf0001).collect()
+    assert P.district_demand_report(spark, sf0001, rows[0].district).collect() == rows[:1]
+    assert P.district_demand_report(spark, sf0001, "nowhere").collect() == []
+
+
 def test_split_share_and_stability(spark, sf001):
     df = P.demand_holdout_split(spark, sf001)
     a = {tuple(r[:4]): r[4] for r in df.collect()}
