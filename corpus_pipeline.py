@@ -19,6 +19,9 @@ from hubplan.llm.pieces import default_model, encode, read_vocabulary
 from hubplan.llm.toxicity import fit_toxicity, toxicity_scores
 from hubplan.session import scratch_path
 
+#: Words of the shortest benchmark item for which documents are dropped.
+ITEM_WORDS = 5
+
 
 def _unused(docs: DataFrame, name: str) -> str:
     """The name, lengthened until no column has it."""
@@ -45,8 +48,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that hold no item of the benchmark.
+
+    Items under ITEM_WORDS words are everyday phrases, which say nothing about where a document is from.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").filter(F.size(F.split(F.trim("text"), r"\s+")) >= ITEM_WORDS)
+    leaks = benchmark_leaks(docs, items)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(_all(docs))
 
 

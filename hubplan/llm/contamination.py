@@ -6,7 +6,9 @@ one window, so it is found wherever its words stand side by side.
 
 For changed copies, texts become templates: a number, a unit after a number and a capitalised word
 inside a sentence turn into typed placeholders. Windows of mostly placeholders would fit anything and
-are left out. A document holds an item if it has enough of the item's template windows in the item's
+are left out, unless they hold a formula: then the signs between the words count as well, and nearly all
+of the item must be there. Lists of nothing but names or plain numbers are found word for word only.
+A document holds an item if it has enough of the item's template windows in the item's
 order, and if the slots agree: where the item repeats a value, the document repeats one too, and
 different values stay different.
 
@@ -38,7 +40,11 @@ WINDOW_WORDS = 8
 SHARE = 0.5
 #: Words of a passage that is reported however little of the item it is.
 PASSAGE_WORDS = 50
-PART_CHARS = 16_000_000
+#: Benchmark text in one part; a task needs about 40 bytes of memory for each character.
+PART_CHARS = 8_000_000
+#: Share of a formula item that a document must hold, and the fewest windows that tell such an item from others.
+FORMULA_SHARE = 0.9
+FORMULA_WINDOWS = 5
 UNITS = ("mm cm m km in ft yd mi miles mile metres meters metre meter kilometres kilometers feet inches mg g kg t lb lbs oz "
          "grams gram kilograms pounds tons ml cl l litres liters gallons s sec seconds second min minutes minute h hr hours "
          "hour days day weeks week months month years year percent usd eur gbp dollars dollar euros euro pounds cents "
@@ -48,6 +54,8 @@ _NUMBER, _UNIT, _NAME = mix(np.arange(1001, 1004, dtype=np.uint64))
 _UNIT_HASHES = np.sort(Words(pa.array(UNITS)).hash)
 _STOPS = np.isin(np.arange(256), [10, 33, 46, 58, 63])
 _JOINS = np.isin(np.arange(256), [44, 46])
+_SIGNS = np.isin(np.arange(256), list(b"+-*/=<>^"))
+_RELATIONS = list(b"=<>")
 _FACTORS = mix(np.arange(2001, 2001 + WINDOW_WORDS, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -72,10 +80,11 @@ class Templates:
     """Template words of the texts of a column; value has the hashes of the words themselves.
 
     plain has the hashes of all words, plain_at[i]:plain_at[i + 1] for row i. A number such as 1,000
-    is two plain words, but one template word.
+    is two plain words, but one template word. sign has the last sign of a formula before each template
+    word, if signs are asked for.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, signs: bool = False):
         words = Words(column, PUNCTUATION)
         # lower-casing keeps the number of words
         plain = Words(_lower(column), PUNCTUATION).hash if (words.data > 127).any() else words.hash
@@ -103,12 +112,38 @@ class Templates:
         self.row_at = np.concatenate(([0], np.cumsum(stay)))[words.row_at]
         self.plain, self.plain_at = plain, words.row_at
         self.is_slot = np.isin(self.template, [_NUMBER, _UNIT, _NAME])
+        self.sign = np.zeros(len(self.template), np.uint8)
+        if signs and len(stay):
+            last = np.maximum.accumulate(np.where(_SIGNS[words.data], np.arange(len(words.data)), -1))[np.maximum(words.start, 1) - 1]
+            self.sign = np.where(~first & (last >= np.append(0, words.end[:-1])), words.data[last], 0)[stay]
+
+    @classmethod
+    def joined(cls, texts: list[str], signs: bool) -> Templates:
+        """Templates of many texts, made from a slice at a time to need less memory."""
+        parts = [cls(b.column(0), signs) for b in slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])], "text")]
+        all_of = cls(pa.array([], pa.string()))
+        for name in ("template", "value", "plain", "is_slot", "sign"):
+            setattr(all_of, name, np.concatenate([getattr(all_of, name), *[getattr(p, name) for p in parts]]))
+        for name in ("row_at", "plain_at"):
+            sizes = [np.diff(getattr(p, name)) for p in parts]
+            setattr(all_of, name, np.concatenate([[0], *sizes]).cumsum())
+        return all_of
+
+    def slots(self) -> np.ndarray:
+        """Number of slots in the window that begins at each word."""
+        slots = np.concatenate(([0], np.cumsum(self.is_slot)))
+        return slots[WINDOW_WORDS:] - slots[:-WINDOW_WORDS]
+
+    def formulas(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of the window that begins at each word, signs included, and whether it is mostly slots in two equations or more."""
+        found, inside = _windows(mix(self.template + self.sign.astype(np.uint64)), self.row_at)
+        relations = np.concatenate(([0], np.cumsum(np.isin(self.sign, _RELATIONS))))
+        return found, inside & (self.slots() > WINDOW_WORDS // 2) & (relations[WINDOW_WORDS:] - relations[:-WINDOW_WORDS] >= 2) if len(found) else inside
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the window that begins at each word, and whether it lies within one text and is half words or more."""
         found, inside = _windows(self.template, self.row_at)
-        slots = np.concatenate(([0], np.cumsum(self.is_slot)))
-        return found, inside & (slots[WINDOW_WORDS:] - slots[:-WINDOW_WORDS] <= WINDOW_WORDS // 2) if len(found) else inside
+        return found, inside & (self.slots() <= WINDOW_WORDS // 2) if len(found) else inside
 
 
 class Index:
@@ -165,33 +200,85 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     return found.distinct().select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "changed")
 
 
+class Reused:
+    """Items by one kind of template windows, to find copies with other values."""
+
+    def __init__(self, items: Templates, found: np.ndarray, chosen: np.ndarray, share: float, passage: float, least: int = 1):
+        self.items, self.found, self.share, self.passage = items, found, share, passage
+        n_items = len(items.row_at) - 1
+        owner = np.repeat(np.arange(n_items), np.diff(items.row_at))
+        at = np.flatnonzero(chosen)
+        self.total = np.zeros(n_items, int)
+        with_windows, windows, _ = _covered(owner[at], at)
+        self.total[with_windows] = windows
+        # an item without slots has no values to change: its plain words tell all
+        slots = np.bincount(owner[items.is_slot], minlength=n_items)
+        self.chosen = chosen & ((slots > 0) & (self.total >= least))[owner[:len(chosen)]]
+        self.index, self.owner = Index(found, self.chosen), owner
+
+    def search(self, texts: Templates, found: np.ndarray, chosen: np.ndarray, best: dict[int, tuple[float, int]]) -> None:
+        """Add to best the copies of items, by text and item (text * items + item)."""
+        n_items = len(self.total)
+        place, key = self.index.find(found, chosen)
+        row = np.searchsorted(texts.row_at, place, "right") - 1
+        # pairs of text and item with enough distinct windows, then window by window
+        row_key = np.unique(row * len(self.index.keys) + key)
+        of_item, which = self.index.places(row_key % max(1, len(self.index.keys)))
+        pairs, windows, passage = _covered(row_key[which] // max(1, len(self.index.keys)) * n_items + self.owner[of_item], of_item)
+        for p in pairs[(windows >= self.share * self.total[pairs % n_items]) | (passage >= self.passage)].tolist():
+            r, item = divmod(p, n_items)
+            of_item = np.arange(self.items.row_at[item], min(self.items.row_at[item + 1], len(self.found)))
+            of_item = of_item[self.chosen[of_item]]
+            own = place[np.searchsorted(row, r):np.searchsorted(row, r, "right")]
+            own = own[np.isin(found[own], self.found[of_item])]
+            own = _without_middles(own, found, texts, len(of_item) + 3 * WINDOW_WORDS)
+            good, changed = _consistent(texts, self.items, *_equal(own, found[own], of_item, self.found[of_item]))
+            _, windows, passage = _covered(np.zeros(len(good), int), good)
+            held = float(windows.sum() / self.total[item])
+            if held >= self.share or passage.max(initial=0) >= self.passage:
+                best[p] = max(best.get(p, (0, 0)), (held, -changed))
+
+
+def _equal(left: np.ndarray, left_keys: np.ndarray, right: np.ndarray, right_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of left and right with equal keys."""
+    order = np.argsort(right_keys, kind="stable")
+    begin, end = (np.searchsorted(right_keys[order], left_keys, side) for side in ("left", "right"))
+    which = np.repeat(np.arange(len(left)), end - begin)
+    skip = np.repeat(begin - np.cumsum(end - begin) + (end - begin), end - begin)
+    return left[which], right[order[skip + np.arange(len(which))]]
+
+
+def _without_middles(place: np.ndarray, found: np.ndarray, texts: Templates, margin: int) -> np.ndarray:
+    """The windows at the places given, but for those deep within stretches that repeat a few words without slots.
+
+    Whatever matches there matches as well near the ends of the stretch, which are kept.
+    """
+    repeats = np.zeros(len(place), bool)
+    for step in range(1, WINDOW_WORDS + 1):
+        repeats |= (place >= step) & (found[np.maximum(place - step, 0)] == found[place])
+    at = np.flatnonzero(repeats & (texts.slots()[place] == 0))
+    if not len(at):
+        return place
+    begins = np.append(True, np.diff(place[at]) > 1)
+    run = np.cumsum(begins) - 1
+    first = place[at][begins]
+    last = place[at][np.append(begins[1:], True)]
+    keep = np.ones(len(place), bool)
+    keep[at] = (place[at] - first[run] < margin) | (last[run] - place[at] < margin)
+    return place[keep]
+
+
 def _search(batches: Iterator[pa.RecordBatch], item_ids: np.ndarray, item_texts: list[str], share: float) -> Iterator[pa.RecordBatch]:
-    items = Templates(pa.array(item_texts, pa.string()))
-    by_template = Index(*items.windows())
-    owner = np.repeat(np.arange(len(item_ids)), np.diff(items.row_at))
-    total = np.zeros(len(item_ids), int)
-    with_windows, windows, _ = _covered(owner[by_template.at], by_template.at)
-    total[with_windows] = windows
+    items = Templates.joined(item_texts, signs=True)
+    templates = Reused(items, *items.windows(), share, PASSAGE_WORDS)
+    formulas = Reused(items, *items.formulas(), max(share, FORMULA_SHARE), math.inf, FORMULA_WINDOWS)
     by_words = _plain_indexes(items)
     for batch in slices(batches, "text"):
-        texts = Templates(batch.column("text"))
+        texts = Templates(batch.column("text"), signs=len(formulas.index.keys) > 0)
         best = _plain_copies(texts, items, by_words, share)
-        place, key = by_template.find(*texts.windows())
-        of_item, which = by_template.places(key)
-        place = place[which]
-        # pairs of text and item with enough windows, then window by window
-        pair = (np.searchsorted(texts.row_at, place, "right") - 1) * len(item_ids) + owner[of_item]
-        pairs, windows, passage = _covered(pair, of_item)
-        likely = np.isin(pair, pairs[(windows >= share * total[pairs % len(item_ids)]) | (passage >= PASSAGE_WORDS)])
-        pair, place, of_item = pair[likely], place[likely], of_item[likely]
-        order = np.argsort(pair, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1) if len(order) else ():
-            p = int(pair[own[0]])
-            good, changed = _consistent(texts, items, place[own], of_item[own])
-            _, windows, passage = _covered(np.zeros(len(good), int), good)
-            held = float(windows.sum() / total[p % len(item_ids)])
-            if held >= share or passage.max(initial=0) >= PASSAGE_WORDS:
-                best[p] = max(best.get(p, (0, 0)), (held, -changed))
+        templates.search(texts, *texts.windows(), best)
+        if len(formulas.index.keys):
+            formulas.search(texts, *texts.formulas(), best)
         rows = [(batch.column("id")[p // len(item_ids)].as_py(), int(item_ids[p % len(item_ids)]), held, -kept) for p, (held, kept) in best.items()]
         ids, which, shares, changed = zip(*rows, strict=True) if rows else ((), (), (), ())
         yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(which, pa.int64()), pa.array(shares, pa.float64()),
@@ -254,10 +341,12 @@ def _consistent(texts: Templates, items: Templates, place: np.ndarray, of_item:
     little from a typical one; parts before and after it, in the item's order, are added if their slots
     agree with it.
     """
-    shift = place - of_item
+    shift, with_slots = place - of_item, items.slots() > 0
 
     def agreeing(own: np.ndarray, theirs: dict, ours: dict, changed: set) -> list[int]:
-        good = []
+        slotted = with_slots[of_item[own]]
+        good = own[~slotted].tolist()
+        own = own[slotted]
         for i, p, q in zip(own.tolist(), place[own].tolist(), of_item[own].tolist(), strict=True):
             slots = [(int(items.value[q + k]), int(texts.value[p + k]), q + k) for k in range(WINDOW_WORDS) if items.is_slot[q + k]]
             if all(theirs.get(a, b) == b and ours.get(b, a) == a for a, b, _ in slots):
@@ -269,13 +358,18 @@ def _consistent(texts: Templates, items: Templates, place: np.ndarray, of_item:
         return good
 
     main, held, values = [], 0, ({}, {}, set())
-    for near in np.unique(shift):
-        own = np.flatnonzero(np.abs(shift - near) <= WINDOW_WORDS)
-        if len(np.unique(of_item[own])) > held:
-            found = ({}, {}, set())
-            good = agreeing(own, *found)
-            if (n := len(np.unique(of_item[good]))) > held:
-                main, held, values = good, n, found
+    order = np.argsort(shift, kind="stable")
+    nearby = np.unique(shift)
+    begin = np.searchsorted(shift[order], nearby - WINDOW_WORDS)
+    end = np.searchsorted(shift[order], nearby + WINDOW_WORDS, "right")
+    most = np.array([len(np.unique(of_item[order[a:b]])) for a, b in zip(begin, end, strict=True)], int)
+    for k in np.argsort(-most, kind="stable").tolist():
+        if most[k] <= held:
+            break
+        found = ({}, {}, set())
+        good = agreeing(np.sort(order[begin[k]:end[k]]), *found)
+        if (n := len(np.unique(of_item[good]))) > held:
+            main, held, values = good, n, found
     if not main:
         return of_item[:0], 0
     before = (place < place[main].min()) & (of_item < of_item[main].min())

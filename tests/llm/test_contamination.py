@@ -1,4 +1,9 @@
-from hubplan.llm.contamination import benchmark_leaks
+import time
+
+import numpy as np
+import pyarrow as pa
+
+from hubplan.llm.contamination import _search, benchmark_leaks
 
 ITEM = ("Maria has 12 apples and gives 5 km of rope to Peter before she walks home to her old house. "
         "How many apples does Maria have after she gives 12 of them to the good teacher?")
@@ -60,3 +65,23 @@ def test_parts_of_an_item(spark):
                             spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((long, short, valued))], "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 1), (3, 1), (5, 2), (6, 2)}
     assert {r.doc_id: r.changed for r in found}[5] == 2
+
+
+def test_formulas_with_other_numbers(spark):
+    """Made-up sums: the same equations with other numbers, with other signs, with fewer repeats, and plain numbers."""
+    item = "12 + 30 = 42; 17 + 5 = 22; 1,000 + 2,500 = 3,500; 8 + 9 = 17"
+    docs = ["Words before. 11 + 20 = 31; 46 + 7 = 53; 100 + 205 = 305; 22 + 24 = 46. And after.", "11 - 20 = 31; 46 - 7 = 53; 100 - 205 = 305; 22 - 24 = 46",
+            "11 + 20 = 31; 46 + 7 = 53; 100 + 205 = 305; 22 + 24 = 47", "11 20 31 46 7 53 100 205 305 22 24 46 " * 3, "1 + 2 = 3; 4 + 5 = 9"]
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.share, r.changed) for r in found.collect()] == [(0, 1, 12)]
+
+
+def test_long_repetitive_texts():
+    """One word again and again, with and without a number to change, takes no longer than its length asks for."""
+    items = ["so " * 200, "so " * 100 + "take 5 apples from the old tree " + "so " * 100]
+    texts = ["so " * 9_000, "so " * 50_000 + "take 7 apples from the old tree " + "so " * 50_000, "take 5 so " * 3_000]
+    begin = time.process_time()
+    batch = pa.record_batch([pa.array([0, 1, 2]), pa.array(texts)], ["id", "text"])
+    found = {(i, k): (s, c) for b in _search(iter([batch]), np.array([0, 1]), items, 0.5) for i, k, s, c in zip(*[col.to_pylist() for col in b.columns])}
+    assert time.process_time() - begin < 10
+    assert found[0, 0] == found[1, 0] == (1, 0) and found[1, 1] == (1, 1) and not any(i == 2 for i, _ in found)
