@@ -1,7 +1,8 @@
 """Nearest neighbours by an adaptive scan of rotated vectors within probed lists.
 
 Vectors are dealt into lists around centres fitted to a bounded sample; every vector is indexed. A
-query looks into the lists nearest to it. There it does not compute whole distances: after a random
+query looks into the lists nearest to it; how many it takes to find nearly all neighbours is measured on
+the sample, so clustered vectors need few and vectors without clusters many. There it does not compute whole distances: after a random
 rotation the first d of D coordinates hold about d / D of a squared distance, so block after block of
 coordinates a hypothesis test drops the candidates whose partial distance is already too large to be
 among the nearest found. Distances of those that remain are computed exactly on the original vectors.
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from hubplan.llm.arrow_text import groups
 from hubplan.session import reliable, ship_package
 
-LISTS = 64
-#: Lists that a query looks into. On vectors without any clusters, 48 of 64 find 98 of 100 neighbours.
-PROBES = 48
+#: Fewest and most lists. Their number grows with the root of the rows, as each query is sent to a share of them.
+LISTS = 64, 256
+#: Share of neighbours whose lists a query looks into, as measured on the sample.
+AIM = 0.985
 #: Vectors that the centres are fitted to, chosen by a hash of their ids.
 SAMPLE = 20_000
 BLOCK_ROWS = 10_000
@@ -33,7 +35,7 @@ EPSILON = 2.1
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-                       lists: int = LISTS, probes: int = PROBES) -> DataFrame:
+                       lists: int | None = None, probes: int | None = None) -> DataFrame:
     """(query_id, rank, id, score): for each query the k nearest vectors found, by Euclidean distance.
 
     Rank counts from 1, ties go to the smaller id, and a vector is no neighbour of the query with its
@@ -48,7 +50,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
         return vectors.sparkSession.createDataFrame([], schema).withColumnRenamed("id", id_col)
     width = int(sample["vector"].str.len().mode()[0])
     known = np.stack(sample.loc[sample["vector"].str.len() == width, "vector"].to_numpy())
-    centres = _centres(known, min(lists, len(known)))
+    total = len(sample) if len(sample) < SAMPLE else rows.count()
+    centres = _centres(known, min(lists or int(np.clip(total ** 0.5 / 3.5, *LISTS)), len(known)))
+    # the k nearest of all rows are about as near as this many in the sample
+    probes = probes or _probes(known, centres, -(-k * len(sample) // total))
     same = F.size("vector") == width
     found = reliable(rows.filter(same).mapInArrow(lambda b: _nearest_lists(b, centres, 1), _LISTED))
     asked = _usable(queries, id_col, vector_col).filter(same).mapInArrow(lambda b: _nearest_lists(b, centres, probes), _LISTED)
@@ -91,6 +96,21 @@ def _centres(known: np.ndarray, lists: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def _probes(known: np.ndarray, centres: np.ndarray, k: int, queries: int = 500) -> int:
+    """How many lists hold the k nearest of nearly all vectors."""
+    if len(known) <= k:
+        return len(centres)
+    asked = known[::max(1, len(known) // queries)]
+    lists = np.concatenate([_order(known[at:at + 1000], centres)[:, 0] for at in range(0, len(known), 1000)])
+    place = np.argsort(_order(asked, centres), axis=1)
+    size, needed = (known ** 2).sum(axis=1), []
+    for at in range(0, len(asked), 100):
+        near = np.argpartition(size - 2 * asked[at:at + 100] @ known.T, k, axis=1)[:, :k + 1]  # with the vector itself
+        needed.append(np.take_along_axis(place[at:at + 100], lists[near], axis=1))
+    own = np.sort(np.concatenate(needed), axis=1)[:, 1:]  # the vector's own list is nearest to it
+    return int(np.quantile(own, AIM, method="higher")) + 1
+
+
 def _order(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argsort((centres ** 2).sum(axis=1) - 2 * vectors @ centres.T, axis=1, kind="stable")
 

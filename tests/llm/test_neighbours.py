@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from hubplan.llm.neighbours import nearest_neighbours
+from hubplan.llm.neighbours import _centres, _probes, nearest_neighbours
 
 
 def exact(vectors, query, k=10):
@@ -32,3 +32,12 @@ def test_copies_odd_vectors_and_few_rows(spark):
     assert found(spark, vectors, odd)[0] == [(i, 0.0) for i in range(1, 11)]
     assert found(spark, {0: [1.0, 0.0], 1: [4.0, 4.0]}, odd[:4]) == {0: [(1, pytest.approx(5.0))]}
     assert found(spark, {}) == {}
+
+
+def test_clustered_vectors_need_few_lists():
+    rng = np.random.default_rng(4)
+    middles = rng.normal(size=(64, 20)) * 20
+    clustered = middles[rng.integers(0, 64, 5000)] + rng.normal(size=(5000, 20))
+    even = rng.normal(size=(5000, 20))
+    few, many = (_probes(v, _centres(v, 64), 10) for v in (clustered, even))
+    assert few <= 16 < many <= 64
