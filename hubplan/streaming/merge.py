@@ -5,11 +5,16 @@ totals committed by earlier batches, adds its distinct rows to the totals of the
 hours, and writes the changed hours under its own batch number. Re-running a batch
 thus recomputes the same output and overwrites the same partitions; a committed
 batch is skipped outright.
+
+Batches that follow each other are merged in one pass: the totals after each of them are
+running totals of what they add to an hour, so a long backlog takes no longer than its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubplan.operators import demand as D
@@ -37,19 +42,28 @@ def merge_batch(spark: SparkSession, arrivals: DataFrame, root: str, batch: int)
     return True
 
 
-def add_rows(spark: SparkSession, rows: DataFrame, path: str, batch: int) -> None:
+def add_rows(spark: SparkSession, rows: DataFrame, path: str, batch: int, batches: Column | None = None) -> None:
     """Add distinct feed rows to the stored totals of their hours.
 
     The totals log is partitioned by order_date and batch, so a batch reads only the
     folders of the order dates it touches (arrivals are at most days late), never
     the whole history; it reads only batches before it, so a re-run recomputes and
     overwrites exactly its own partitions.
+
+    With ``batches``, the number of each row's batch, the totals after each of them are
+    written; ``batch`` is the first of them.
     """
-    delta = (rows.groupBy(*D.HOUR_KEY).agg(
+    epoch = F.lit(batch) if batches is None else batches
+    delta = rows.withColumn("epoch", epoch.cast("long")).groupBy(*D.HOUR_KEY, "epoch").agg(
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("d_orders"),
         F.count(F.lit(1)).alias("d_rows"),
         F.count_if(F.col("orders").isNull()).alias("d_null"),
-        F.max("loaded_at").alias("d_last"))).persist()
+        F.max("loaded_at").alias("d_last"))
+    if batches is not None:
+        so_far = Window.partitionBy(*D.HOUR_KEY).orderBy("epoch").rowsBetween(Window.unboundedPreceding, 0)
+        delta = delta.select(*D.HOUR_KEY, "epoch", *[F.sum(c).over(so_far).alias(c) for c in ("d_orders", "d_rows", "d_null")],
+                             F.max("d_last").over(so_far).alias("d_last"))
+    delta = delta.persist()
     dates = [r[0] for r in delta.select("order_date").distinct().collect()]
     if dates:
         prior_log = read_folders(spark, path, "order_date", dates)
@@ -62,8 +76,10 @@ def add_rows(spark: SparkSession, rows: DataFrame, path: str, batch: int) -> Non
             (F.coalesce("orders", F.lit(0)) + F.col("d_orders")).alias("orders"),
             (F.coalesce("rows", F.lit(0)) + F.col("d_rows")).alias("rows"),
             (F.coalesce("null_orders", F.lit(0)) + F.col("d_null")).alias("null_orders"),
-            F.greatest("last_loaded_at", "d_last").alias("last_loaded_at"))
-        write_partitions(merged, path, batch, ["order_date"])
+            F.greatest("last_loaded_at", "d_last").alias("last_loaded_at"), "epoch")
+        if batches is not None:  # few files for each folder
+            merged = merged.hint("rebalance", "order_date")
+        write_partitions(merged, path, None, ["order_date"])
     delta.unpersist()
 
 
@@ -79,8 +95,15 @@ def merge_daily(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     The list of days is the only thing collected (one date per day).
     """
     days = [r["d"] for r in feed.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
-    for day in days:
-        merge_batch(spark, feed.filter(F.to_date("loaded_at") == F.lit(day)), root, batch_number(day))
+    marker = lambda day: f"{root}/commits/{batch_number(day)}"
+    for committed, run in groupby(days, lambda day: exists(spark, marker(day))):
+        if not committed:
+            run = list(run)
+            rows = feed.filter(F.to_date("loaded_at").between(F.lit(run[0]), F.lit(run[-1])) & D.valid_hour())
+            add_rows(spark, rows.select(*D.FEED_COLUMNS).dropDuplicates(), f"{root}/totals", batch_number(run[0]),
+                     F.date_format("loaded_at", "yyyyMMdd"))
+            for day in run:
+                touch(spark, marker(day))
     return current_table(spark, root)
 
 

@@ -17,11 +17,13 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
        .partitionBy("epoch").parquet(path))
 
 
-def write_partitions(df: DataFrame, path: str, epoch_id: int, by: list[str]) -> None:
-    """Like :func:`write_epoch`, partitioned by ``by`` and the epoch, so readers can prune by key."""
-    (df.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*by, "epoch").parquet(path))
+def write_partitions(df: DataFrame, path: str, epoch_id: int | None, by: list[str]) -> None:
+    """Like :func:`write_epoch`, partitioned by ``by`` and the epoch, so readers can prune by key.
+
+    Without ``epoch_id``, the rows bring their own epochs.
+    """
+    rows = df if epoch_id is None else df.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by, "epoch").parquet(path)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -71,6 +71,21 @@ def test_daily_merge_matches_batch_and_reruns_change_nothing(spark, sf0001):
     rows_equal(SM.current_table(spark, root), duck(sf0001), P.INCREMENTAL_DEMAND_MERGE_SQL)
 
 
+def test_backlog_in_one_pass_writes_what_single_days_write(spark, sf0001, tmp_path, monkeypatch):
+    feed = read_table(spark, sf0001, "order_counts")
+    days = [r[0] for r in feed.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").limit(6).collect()]
+    feed = feed.filter(F.to_date("loaded_at") <= F.lit(days[-1]))
+    of_day = lambda day: feed.filter(F.to_date("loaded_at") == F.lit(day))
+    for day in days:
+        SM.merge_batch(spark, of_day(day), f"{tmp_path}/single", SM.batch_number(day))
+    SM.merge_batch(spark, of_day(days[0]), f"{tmp_path}/backlog", SM.batch_number(days[0]))
+    passes, add_rows = [], SM.add_rows
+    monkeypatch.setattr(SM, "add_rows", lambda *args: passes.append(args) or add_rows(*args))
+    SM.merge_daily(spark, feed, f"{tmp_path}/backlog")
+    logs = [sorted(map(str, spark.read.parquet(f"{tmp_path}/{name}/totals").collect())) for name in ("single", "backlog")]
+    assert logs[0] == logs[1] and len(passes) == 1
+
+
 def test_directory_stream_equals_batch(spark, sf001):
     got = P.streaming_store_directory(spark, sf001)
     want = store_directory_build(spark, sf001)
