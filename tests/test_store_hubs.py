@@ -7,12 +7,14 @@ import itertools
 import numpy as np
 import pytest
 
+from hubplan import session
 from hubplan.functions.geo import haversine_np, travel_radius_km
 from hubplan.operators import diameter_clusters
 from hubplan.operators import linkage as LK
 from hubplan.operators.running import running_total
 from hubplan.operators.spatial import connected_components, radius_pairs, reach_components
 from hubplan.plans import store_hubs as P
+from hubplan.session import stored
 from tests.oracle import duck, rows_equal
 
 
@@ -191,3 +193,17 @@ def test_map_records_and_centres(spark, sf001):
     pts = P.store_hubs(spark, sf001).groupBy("search_area").agg(F.count("*").alias("n"), F.avg("lat").alias("lat"))
     for r in pts.collect():
         assert centre[r.search_area].points == r.n and abs(centre[r.search_area].lat - r.lat) < 1e-12
+
+
+def test_neighbouring_cells_are_not_sent_to_every_task(spark, capsys):
+    rows = stored(spark.range(1000).selectExpr("id", "37 + id / 1000 AS lat", "127D AS lon"))
+    radius_pairs(rows, 0.2).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert radius_pairs(rows, 0.2).count() == 999
+
+
+def test_only_small_stored_tables_are_sent_to_every_task(spark, capsys, monkeypatch):
+    for limit, sent in ((1 << 20, True), (100, False)):
+        monkeypatch.setattr(session, "SENT_WHOLE_BYTES", limit)
+        stored(spark.range(1000)).join(stored(spark.range(500)), "id").explain()
+        assert ("Broadcast" in capsys.readouterr().out) == sent
