@@ -15,13 +15,14 @@ places, however densely they lie.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubplan import session
 from hubplan.functions.geo import haversine_km, unit_vector
 from hubplan.operators.spatial import grid_cell, radius_pairs
-from hubplan.session import stored
 
 #: Places in the fullest grid cell at the first limit.
 CROWDED = 32
@@ -30,6 +31,8 @@ MAX_HALVINGS = 30
 DIRECTIONS = 16
 #: Twice the least area, on the unit sphere, by which a place must lie within the outline to be left out.
 INSIDE = 1e-15
+#: Tables of clusters and distances with larger files are joined by shuffle.
+stored = partial(session.stored, sent_whole=1 << 20)
 
 
 def diameter_clusters(points: DataFrame, max_km: float, by: list[str], id_col: str = "id") -> DataFrame:

@@ -7,7 +7,6 @@ import itertools
 import numpy as np
 import pytest
 
-from hubplan import session
 from hubplan.functions.geo import haversine_np, travel_radius_km
 from hubplan.operators import diameter_clusters
 from hubplan.operators import linkage as LK
@@ -202,8 +201,7 @@ def test_neighbouring_cells_are_not_sent_to_every_task(spark, capsys):
     assert radius_pairs(rows, 0.2).count() == 999
 
 
-def test_only_small_stored_tables_are_sent_to_every_task(spark, capsys, monkeypatch):
+def test_only_small_stored_tables_are_sent_to_every_task(spark, capsys):
     for limit, sent in ((1 << 20, True), (100, False)):
-        monkeypatch.setattr(session, "SENT_WHOLE_BYTES", limit)
-        stored(spark.range(1000)).join(stored(spark.range(500)), "id").explain()
+        stored(spark.range(1000), limit).join(stored(spark.range(500), limit), "id").explain()
         assert ("Broadcast" in capsys.readouterr().out) == sent
