@@ -31,8 +31,9 @@ MAX_HALVINGS = 30
 DIRECTIONS = 16
 #: Twice the least area, on the unit sphere, by which a place must lie within the outline to be left out.
 INSIDE = 1e-15
-#: Tables of clusters and distances with larger files are joined by shuffle.
-stored = partial(session.stored, sent_whole=1 << 20)
+#: Clusters, distances and merges are always joined by shuffle. The rounds make so many tables that their
+#: copies would fill the driver, where each takes at least a page of memory.
+stored = partial(session.stored, sent_whole=0)
 
 
 def diameter_clusters(points: DataFrame, max_km: float, by: list[str], id_col: str = "id") -> DataFrame:
@@ -54,7 +55,7 @@ def diameter_clusters(points: DataFrame, max_km: float, by: list[str], id_col: s
         moved = outlines.join(_roots(merged, by), [*by, "id"], "left")
         outlines = _outlines(moved.select(*by, F.coalesce("cluster", "id").alias("id"), "lat", "lon"), by)
     roots = _roots(merges, by)
-    diameters = merges.join(roots, [*by, "id"]).groupBy(*by, "cluster").agg(F.max("km").alias("diameter_km"))
+    diameters = merges.join(roots, [*by, "id"]).groupBy(*by, "cluster").agg(F.max("km").alias("diameter_km")).hint("merge")
     placed = places.join(roots, [*by, "id"], "left").select(*by, "lat", "lon", F.coalesce("cluster", "id").alias("cluster"))
     return points.join(placed, [*by, "lat", "lon"]).join(diameters, [*by, "cluster"], "left").select(
         *by, F.col("id").alias(id_col), "cluster", F.coalesce("diameter_km", F.lit(0.0)).alias("diameter_km"))
@@ -90,7 +91,7 @@ def _merged(distances: DataFrame, by: list[str]) -> DataFrame:
         merges = mutual if merges is None else merges.unionByName(mutual)
         if mutual.isEmpty():
             return merges
-        moved = mutual.select(*by, "id", "into").unionByName(mutual.select(*by, F.col("into").alias("id"), "into"))
+        moved = mutual.select(*by, F.explode(F.array("id", "into")).alias("id"), "into")
         both = distances
         for end in ("a", "b"):
             both = both.join(moved.select(*by, F.col("id").alias(end), F.col("into").alias(f"into_{end}")), [*by, end], "left")

@@ -205,3 +205,11 @@ def test_only_small_stored_tables_are_sent_to_every_task(spark, capsys):
     for limit, sent in ((1 << 20, True), (100, False)):
         stored(spark.range(1000), limit).join(stored(spark.range(500), limit), "id").explain()
         assert ("Broadcast" in capsys.readouterr().out) == sent
+
+
+def test_clusters_are_joined_by_shuffle(spark, capsys):
+    points = spark.range(20).selectExpr("'a' AS search_area", "id", "37 + id / 1000 AS lat", "127D AS lon")
+    found = diameter_clusters.diameter_clusters(points, 0.2, ["search_area"])
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert found.count() == 20
