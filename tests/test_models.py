@@ -112,3 +112,20 @@ def test_backtest_sees_no_later_rows(spark, sf0001):
     first = found[min(found)]
     assert first.train_rows == data.filter(F.col("order_date") < F.lit(first.month)).count()
     assert all(r.mean_r2 <= 0 for r in found.values()) and sum(r.test_rows for r in found.values()) + first.train_rows == data.count()
+
+
+def test_weighted_groups_give_the_same_model_as_single_rows(spark, base_data, monkeypatch):
+    from pyspark.ml.regression import GBTRegressor
+    monkeypatch.setattr(M, "estimator", lambda *_: GBTRegressor(maxIter=5, maxDepth=5, minInstancesPerNode=5, seed=42))
+    train = base_data.filter("split = 'train' AND hour < 6")
+    assert M.grouped(train).count() < train.count()
+    test = base_data.filter("split = 'test' AND hour < 6").orderBy(*M.KEY)
+    single = M.estimator("boosting").fit(train).transform(test).collect()
+    weighted = M.fit(train, "boosting").transform(test).collect()
+    assert np.allclose([r.prediction for r in single], [r.prediction for r in weighted])
+
+
+def test_forest_does_not_depend_on_how_rows_are_stored(spark, base_data):
+    train, test = base_data.filter("split = 'train'"), base_data.filter("split = 'test'").orderBy(*M.KEY)
+    a, b = ([r.prediction for r in M.forest(train.repartition(n), trees=3, depth=4).transform(test).collect()] for n in (2, 5))
+    assert len(a) > 1000 and np.allclose(a, b)
