@@ -213,3 +213,11 @@ def test_clusters_are_joined_by_shuffle(spark, capsys):
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert found.count() == 20
+
+
+def test_hub_outlines_are_joined_by_shuffle(spark, capsys):
+    points = stored(spark.range(20).selectExpr("'a' AS search_area", "id AS listing_id", "37 + id / 1000 AS lat", "127D AS lon", "INT(id % 5) AS cluster"))
+    hubs = P.hub_table(points)
+    hubs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["count"] for r in hubs.collect()] == [4] * 5
