@@ -129,3 +129,20 @@ def test_forest_does_not_depend_on_how_rows_are_stored(spark, base_data):
     train, test = base_data.filter("split = 'train'"), base_data.filter("split = 'test'").orderBy(*M.KEY)
     a, b = ([r.prediction for r in M.forest(train.repartition(n), trees=3, depth=4).transform(test).collect()] for n in (2, 5))
     assert len(a) > 1000 and np.allclose(a, b)
+
+
+def test_samples_of_a_forest_are_drawn_in_one_pass(spark):
+    """Sums over single rows, drawn with the hash function of Spark, also where a set of features spans batches."""
+    import pyarrow as pa
+    from hubplan.operators.bootstrap import AT_MOST, sample_sums
+    rows = spark.range(40).select((F.col("id") % 40 / 9).cast("int").cast("double").alias("x"), (F.col("id") * 3.0).alias("label"),
+                                  F.xxhash64("id").alias("key"), *[F.xxhash64("id", F.lit(t)).alias(f"h{t}") for t in range(3)]).orderBy("x").toPandas()
+    batches = [pa.RecordBatch.from_pydict({"features": [[x, 1.0] for x in part.x], "label": part.label.to_numpy(), "key_hash": part.key.to_numpy()})
+               for part in (rows[:4], rows[4:4], rows[4:7], rows[7:9], rows[9:])]
+    found = pa.Table.from_batches(list(sample_sums(batches, 3))).to_pandas()
+    assert [list(f) for f in found.features] == [[x, 1.0] for x in range(5)]
+    for t in range(3):
+        rows["n"] = [sum((h % 2 ** 64 >> 32) / 2 ** 32 >= c for c in AT_MOST) for h in map(int, rows[f"h{t}"])]
+        rows["sum"] = rows.n * rows.label
+        want = rows.groupby("x")[["n", "sum"]].sum()
+        assert list(found[f"n{t}"]) == list(want.n) and list(found[f"sum{t}"]) == list(want["sum"])
