@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from hubplan.functions.geo import haversine_np, travel_radius_km
@@ -221,3 +222,24 @@ def test_hub_outlines_are_joined_by_shuffle(spark, capsys):
     hubs.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [r["count"] for r in hubs.collect()] == [4] * 5
+
+
+def test_linkage_tree_needs_no_memory_for_every_pair():
+    import tracemalloc
+    rng = np.random.default_rng(5)
+    lat, lon = 37 + rng.random(1500) / 50, 127 + rng.random(1500) / 50
+    points = pd.DataFrame({"area": "a", "id": np.arange(1500), "lat": lat, "lon": lon})
+    tracemalloc.start()
+    tree, fit = LK.group_tree(points, ["area"]), LK.group_cophenetic(points, ["area"])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    d = LK.distance_matrix(lat, lon)
+    assert most < d.nbytes / 2
+    want = LK.linkage_table(d)
+    assert np.array_equal(tree[["left", "right", "height_km", "size"]].to_numpy(float), want)
+    joined, members = np.zeros_like(d), {i: [i] for i in range(1500)}
+    for k, (a, b, height, _) in enumerate(want):
+        joined[np.ix_(members[a], members[b])] = height
+        members[1500 + k] = members[a] + members[b]
+    pairs = np.triu_indices(1500, 1)
+    assert np.isclose(fit.cophenetic[0], np.corrcoef(d[pairs], np.maximum(joined, joined.T)[pairs])[0, 1], rtol=1e-12)
