@@ -77,9 +77,8 @@ def add_rows(spark: SparkSession, rows: DataFrame, path: str, batch: int, batche
             (F.coalesce("rows", F.lit(0)) + F.col("d_rows")).alias("rows"),
             (F.coalesce("null_orders", F.lit(0)) + F.col("d_null")).alias("null_orders"),
             F.greatest("last_loaded_at", "d_last").alias("last_loaded_at"), "epoch")
-        if batches is not None:  # few files for each folder
-            merged = merged.hint("rebalance", "order_date")
-        write_partitions(merged, path, None, ["order_date"])
+        # few files for each folder, or every task would write one for every date
+        write_partitions(merged.hint("rebalance", "order_date"), path, None, ["order_date"])
     delta.unpersist()
 
 

@@ -137,3 +137,20 @@ def test_coordinate_stream_in_any_order_of_files_and_after_a_restart(spark, data
 
 def test_coordinate_stream_matches_duckdb(spark, sf0001):
     assert rows_equal(P.streaming_coord_cache(spark, sf0001), duck(sf0001), P.STREAMING_COORD_CACHE_SQL) > 0
+
+
+def test_totals_take_one_file_for_each_date(spark, tmp_path):
+    """However many tasks add up the rows of a batch."""
+    rows = spark.range(960).select(
+        F.date_add(F.lit("2021-01-01").cast("date"), (F.col("id") % 4).cast("int")).alias("order_date"), (F.col("id") % 24).cast("int").alias("hour"),
+        F.lit("a").alias("category"), F.lit("P").alias("province"), F.concat(F.lit("X"), F.col("id")).alias("district"),
+        F.lit(2).cast("long").alias("orders"), F.lit("2021-01-05 00:00:00").cast("timestamp_ntz").alias("loaded_at"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # small tables would else be added up by one task
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        SM.add_rows(spark, rows, f"{tmp_path}/totals", 0)
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4
+    assert spark.read.parquet(f"{tmp_path}/totals").agg(F.sum("orders"), F.sum("rows")).first()[:] == (1920, 960)
