@@ -114,6 +114,24 @@ def test_backtest_sees_no_later_rows(spark, sf0001):
     assert all(r.mean_r2 <= 0 for r in found.values()) and sum(r.test_rows for r in found.values()) + first.train_rows == data.count()
 
 
+def test_backtest_reads_rows_once_and_scores_each_of_them(spark, sf0001):
+    """The same scores as from the predictions of single rows, whatever the number of months and models."""
+    data = P.base_model_data(spark, sf0001).filter("order_date < '2021-04-01'")
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(label):
+        seen.add(1)
+        return label
+
+    counted = data.withColumn("label", F.udf(read, "double").asNondeterministic()("label"))
+    found = {r.month.month: r for r in M.backtest(counted, {"mean": "mean", "tree": "decision_tree"}).collect()}
+    assert seen.value == data.count() and sorted(found) == [2, 3]
+    split = F.when(F.month("order_date") < 3, "train").otherwise("test")
+    for prefix, name in (("mean", "mean"), ("tree", "decision_tree")):
+        single = M.scores(M.fit_predict(data.withColumn("split", split), name)[1], ["split"]).first()
+        assert np.allclose([single.r2, single.rmsle], [found[3][f"{prefix}_r2"], found[3][f"{prefix}_rmsle"]], rtol=0, atol=1e-9)
+
+
 def test_weighted_groups_give_the_same_model_as_single_rows(spark, base_data, monkeypatch):
     from pyspark.ml.regression import GBTRegressor
     monkeypatch.setattr(M, "estimator", lambda *_: GBTRegressor(maxIter=5, maxDepth=5, minInstancesPerNode=5, seed=42))
